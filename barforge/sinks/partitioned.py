@@ -1,0 +1,77 @@
+"""A published table split by symbol, so merges rewrite only the symbols they touch.
+
+Layout under ``<root>/<name>/``::
+
+    versions/<version>/SymbolID=<id>/part-*.parquet
+    _CURRENT     JSON: {"parts": {"<id>": "<version>", ...}, ...metadata}
+
+A merge writes the touched symbols into a new version folder and swaps the
+manifest atomically; every other symbol keeps pointing at the files it
+already had, so its rows are never rewritten.  Readers resolve one
+manifest and always see a consistent table.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barforge.sinks import snapshot as snap
+
+KEY = "SymbolID"
+
+
+def manifest(spark: SparkSession, root: str, name: str) -> dict:
+    """The published manifest, or an empty one."""
+    return snap.current_state(spark, root, name) or {"parts": {}}
+
+
+def read_parts(spark: SparkSession, root: str, name: str, schema: T.StructType, key: str = KEY) -> DataFrame:
+    """The published table with ``schema`` columns (empty if nothing was published).
+
+    ``key`` is the integer partition column; it is recovered from the
+    folder names, so it may or may not be part of ``schema``.
+    """
+    state = manifest(spark, root, name)
+    base = snap.table_root(root, name)
+    paths = [f"{base}/versions/{v}/{key}={k}" for k, v in sorted(state["parts"].items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    values = T.StructType([f for f in schema.fields if f.name != key])
+    df = spark.read.schema(values).parquet(*paths)
+    if key in schema.fieldNames():
+        key_text = F.regexp_extract(F.input_file_name(), f"/{key}=([^/]+)/", 1)
+        df = df.withColumn(key, key_text.cast(schema[key].dataType))
+    return df.select(*schema.fieldNames())
+
+
+def replace_parts(
+    spark: SparkSession,
+    rows: DataFrame,
+    root: str,
+    name: str,
+    symbols: list,
+    key: str = KEY,
+    **meta,
+) -> dict:
+    """Replace every row of the ``key`` values in ``symbols`` by ``rows``, atomically.
+
+    ``rows`` holds the new rows of those key values only; a listed value
+    without rows disappears.  Returns the new manifest.
+    """
+    state = manifest(spark, root, name)
+    version = snap.new_version_name()
+    path = f"{snap.table_root(root, name)}/versions/{version}"
+    rows.repartition(key).write.mode("errorifexists").partitionBy(key).parquet(path)
+    written = snap.partition_values(spark, path, key)
+    parts = dict(state["parts"])
+    for k in map(str, symbols):
+        parts.pop(k, None)
+    for k in written:
+        parts[k] = version
+    new_state = {**{k: v for k, v in state.items() if k != "parts"}, **meta, "parts": parts}
+    snap.write_text_atomically(spark, f"{snap.table_root(root, name)}/{snap.POINTER}", json.dumps(new_state))
+    return new_state
