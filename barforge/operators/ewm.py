@@ -104,7 +104,9 @@ def macd_frame(bars: DataFrame, keys: list[str], horizons=S.PRICE_HORIZONS, colu
             out[name] = (line - ewm(line, signal_com)).to_numpy()
         return out
 
-    return bars.select(*keys, "Date", column).groupBy(*keys).applyInPandas(one_series, schema)
+    # All bar columns go in, so this branch reads exactly the same shuffled
+    # input as the window stages and the exchange is computed once.
+    return bars.groupBy(*keys).applyInPandas(one_series, schema)
 
 
 def macd_feature_columns(horizons=S.PRICE_HORIZONS) -> dict[str, tuple[int, int]]:

@@ -205,7 +205,8 @@ def indicator_frame(
     if S.OBV in attributes:
         # Bars without a volume leave the OBV sequence after signing; the
         # window counts the remaining bars only.
-        wv = Window.partitionBy(*keys, F.col("Volume").isNull()).orderBy("Date")
+        df = df.withColumn(_P + "vnull", F.col("Volume").isNull())
+        wv = Window.partitionBy(*keys, _P + "vnull").orderBy("Date")
         sv = F.col(_P + "sv")
         df = df.select("*", F.sum(sv).over(W.running(wv)).alias(_P + "obv"), F.row_number().over(wv).alias(_P + "vn"))
         obv_cols = []
