@@ -40,7 +40,7 @@ def price_channel(series: DataFrame, keys: list[str], horizons=S.PRICE_HORIZONS)
         F.when(ok, F.col("High")).alias("_hi"),
         F.count(F.when(ok, F.lit(1))).over(run).alias("_c"),
     )
-    ext = W.with_doubling_extrema(base, w, {"_mlo": "min:_lo", "_mhi": "max:_hi"}, W.power_of_two_at_most(max(horizons)))
+    ext = W.with_block_extrema(base, w, {"_mlo": "min:_lo", "_mhi": "max:_hi"}, horizons)
     cols = []
     for h in horizons:
         full = W.trailing_total(F.col("_c"), h, w) == h

@@ -175,12 +175,7 @@ def indicator_frame(
         )
 
     if need_k:
-        df = W.with_doubling_extrema(
-            df,
-            w,
-            {_P + "mlo": "min:" + _P + "lo", _P + "mhi": "max:" + _P + "hi"},
-            W.power_of_two_at_most(max(hs)),
-        )
+        df = W.with_block_extrema(df, w, {_P + "mlo": "min:" + _P + "lo", _P + "mhi": "max:" + _P + "hi"}, hs)
         k_cols = []
         for h in hs:
             full = W.trailing_total(F.col(_P + "clh"), h, w) == h

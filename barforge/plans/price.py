@@ -53,7 +53,12 @@ def series_bars(clean: DataFrame, universe: DataFrame, as_of) -> DataFrame:
     first, last = history_bounds(as_of)
     window = clean.where(F.col("Date").between(F.lit(first), F.lit(last))).select("Symbol", "Date", *BAR_COLUMNS)
     stamped = attach_symbol_id(window, universe)
-    return stamped.select(*SERIES_KEYS, "Date", *BAR_COLUMNS).repartition(*SERIES_KEYS)
+    # An explicit partition count keeps adaptive execution from coalescing
+    # this exchange: the window stages after it are CPU-heavy per row, so
+    # they need every core even when the shuffled bytes are small.
+    spark = clean.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return stamped.select(*SERIES_KEYS, "Date", *BAR_COLUMNS).repartition(partitions, *SERIES_KEYS)
 
 
 def price_feature_rows(
