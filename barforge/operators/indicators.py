@@ -74,6 +74,12 @@ def indicator_frame(
     ``bars`` should already be partitioned by ``keys`` (see
     ``plans.price``); every stage then reuses that partitioning and the
     one sort by ``keys, Date``.  Derived values are NULL where undefined.
+
+    Spark's ``Window`` operator makes one pass per distinct frame, and
+    functions sharing a frame share the pass.  The stages are therefore
+    laid out so that all running totals exist before stage 4, where the
+    lags at each horizon for means, RSI, volatility and stochastic K share
+    one frame per horizon.
     """
     attributes = set(attributes)
     hs = list(horizons)
@@ -81,67 +87,80 @@ def indicator_frame(
     run = W.running(w)
     need_ma = bool(attributes & {S.MOVING_AVERAGE, S.PRICE_RATIO})
     need_k = bool(attributes & {S.STOCHASTIC_K, S.STOCHASTIC_D})
+    need_rsi = S.RSI in attributes
+    need_vol = S.VOLATILITY in attributes
+    levels = W.block_levels(hs)
+    extrema = {_P + "mlo": "min", _P + "mhi": "max"}
 
-    # Stage 1: per-row inputs and running totals over the raw bars.
+    # Stage 1: row inputs, running totals, lags and leads of the bar columns,
+    # and the short sliding extrema.
     o = F.col("Open")
     od = W.exact_price(o)
     lh_ok = is_finite(F.col("Low")) & is_finite(F.col("High"))
-    stage1 = [F.col("*")]
+    stage = [F.col("*")]
     if need_ma:
-        stage1 += [
+        stage += [
             F.count(od).over(run).alias(_P + "co"),
             F.coalesce(F.sum(od).over(run), F.lit(0).cast(W.PRICE_DECIMAL)).alias(_P + "so"),
         ]
     if S.TREND in attributes:
         for h in hs:
             p = F.lag(o, h).over(w)
-            stage1.append((ieee_divide(o - p, p) * F.lit(100.0)).alias(feature_column(S.TREND, h)))
-    if S.VOLATILITY in attributes:
-        stage1.append(W.carry_forward("Open", w).alias(_P + "f"))
-    if S.RSI in attributes:
-        stage1.append((od - F.lag(od, 1).over(w)).alias(_P + "d"))
+            stage.append((ieee_divide(o - p, p) * F.lit(100.0)).alias(feature_column(S.TREND, h)))
+    if need_vol:
+        stage.append(W.carry_forward("Open", w).alias(_P + "f"))
+    if need_rsi:
+        stage.append((od - F.lag(od, 1).over(w)).alias(_P + "d"))
     if need_k:
-        stage1 += [
-            F.when(lh_ok, F.col("Low")).alias(_P + "lo"),
-            F.when(lh_ok, F.col("High")).alias(_P + "hi"),
-            F.count(F.when(lh_ok, F.lit(1))).over(run).alias(_P + "clh"),
-        ]
+        stage.append(F.count(F.when(lh_ok, F.lit(1))).over(run).alias(_P + "clh"))
+        stage += W.block_frame_columns(_P + "mlo", "min", F.when(lh_ok, F.col("Low")), hs, w)
+        stage += W.block_frame_columns(_P + "mhi", "max", F.when(lh_ok, F.col("High")), hs, w)
     if S.OBV in attributes:
-        stage1.append(W.next_row_signed("Volume", "Open", w).alias(_P + "sv"))
-    df = bars.select(*stage1)
+        stage.append(W.next_row_signed("Volume", "Open", w).alias(_P + "sv"))
+    df = bars.select(*stage)
 
-    # Stage 2: windowed means, running RSI sides, one-row returns.
-    stage2 = [F.col("*")]
-    if need_ma:
-        for h in hs:
-            stage2.append(
-                W.full_window_mean(F.col(_P + "so"), F.col(_P + "co"), h, w).alias(
-                    feature_column(S.MOVING_AVERAGE, h)
-                )
-            )
-    if S.RSI in attributes:
+    # Stage 2: running RSI sides, one-row returns, first block level.
+    stage = [F.col("*")]
+    if need_rsi:
         d = F.col(_P + "d")
-        stage2 += [
+        stage += [
             F.count(F.when(d >= 0, d)).over(run).alias(_P + "cg"),
             F.coalesce(F.sum(F.when(d >= 0, d)).over(run), F.lit(0)).alias(_P + "sg"),
             F.count(F.when(d < 0, d)).over(run).alias(_P + "cl"),
             F.coalesce(F.sum(F.when(d < 0, -d)).over(run), F.lit(0)).alias(_P + "sl"),
         ]
-    if S.VOLATILITY in attributes:
-        stage2.append(W.one_row_return(_P + "f", w).alias(_P + "r"))
-    df = df.select(*stage2)
-
-    # Stage 3: RSI per horizon, running sums of returns, ratio.
-    stage3 = [F.col("*")]
-    if S.PRICE_RATIO in attributes:
-        for h in hs:
-            stage3.append(
-                ieee_divide(o, F.col(feature_column(S.MOVING_AVERAGE, h))).alias(
-                    feature_column(S.PRICE_RATIO, h)
-                )
-            )
-    if S.RSI in attributes:
-        for h in hs:
+    if need_vol:
+        stage.append(W.one_row_return(_P + "f", w).alias(_P + "r"))
+    if need_k and len(levels) > 1:
+        stage += [W.block_level_column(p, kind, levels[0], w) for p, kind in extrema.items()]
+    if len(stage) > 1:
+        df = df.select(*stage)
+
+    # Stage 3: running sums of returns, further block levels.
+    stage = [F.col("*")]
+    if need_vol:
+        r = F.col(_P + "r")
+        rv = F.when(is_finite(r), r)
+        stage += [
+            F.count(rv).over(run).alias(_P + "cr"),
+            F.coalesce(F.sum(rv).over(run), F.lit(0.0)).alias(_P + "s1"),
+            F.coalesce(F.sum(rv * rv).over(run), F.lit(0.0)).alias(_P + "s2"),
+        ]
+    if len(stage) > 1:
+        df = df.select(*stage)
+    if need_k:
+        for lower in levels[1:-1]:
+            df = df.select("*", *[W.block_level_column(p, kind, lower, w) for p, kind in extrema.items()])
+
+    # Stage 4: every windowed value from the running totals and blocks.
+    stage = [F.col("*")]
+    for h in hs:
+        if need_ma:
+            ma = W.full_window_mean(F.col(_P + "so"), F.col(_P + "co"), h, w)
+            stage.append(ma.alias(feature_column(S.MOVING_AVERAGE, h)))
+            if S.PRICE_RATIO in attributes:
+                stage.append(ieee_divide(o, ma).alias(feature_column(S.PRICE_RATIO, h)))
+        if need_rsi:
             cg = W.trailing_total(F.col(_P + "cg"), h, w)
             cl = W.trailing_total(F.col(_P + "cl"), h, w)
             g = F.when(cg > 0, W.trailing_total(F.col(_P + "sg"), h, w).cast("double") / cg).otherwise(
@@ -150,52 +169,34 @@ def indicator_frame(
             lo = F.when(cl > 0, W.trailing_total(F.col(_P + "sl"), h, w).cast("double") / cl).otherwise(
                 F.lit(RSI_FLOOR)
             )
-            stage3.append(
-                (F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo)).alias(feature_column(S.RSI, h))
+            stage.append((F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo)).alias(feature_column(S.RSI, h)))
+        if need_vol:
+            stage.append(
+                W.full_window_stddev(F.col(_P + "s1"), F.col(_P + "s2"), F.col(_P + "cr"), h, w).alias(
+                    feature_column(S.VOLATILITY, h)
+                )
             )
-    if S.VOLATILITY in attributes:
-        r = F.col(_P + "r")
-        rv = F.when(is_finite(r), r)
-        stage3 += [
-            F.count(rv).over(run).alias(_P + "cr"),
-            F.coalesce(F.sum(rv).over(run), F.lit(0.0)).alias(_P + "s1"),
-            F.coalesce(F.sum(rv * rv).over(run), F.lit(0.0)).alias(_P + "s2"),
-        ]
-    df = df.select(*stage3)
-
-    if S.VOLATILITY in attributes:
-        df = df.select(
-            "*",
-            *[
-                W.full_window_stddev(
-                    F.col(_P + "s1"), F.col(_P + "s2"), F.col(_P + "cr"), h, w
-                ).alias(feature_column(S.VOLATILITY, h))
-                for h in hs
-            ],
-        )
-
-    if need_k:
-        df = W.with_block_extrema(df, w, {_P + "mlo": "min:" + _P + "lo", _P + "mhi": "max:" + _P + "hi"}, hs)
-        k_cols = []
-        for h in hs:
+        if need_k:
             full = W.trailing_total(F.col(_P + "clh"), h, w) == h
             lo = W.window_extremum(_P + "mlo", "min", h, w)
             hi = W.window_extremum(_P + "mhi", "max", h, w)
-            k_cols.append(F.when(full, ieee_divide(o - lo, hi - lo)).alias(feature_column(S.STOCHASTIC_K, h)))
-        df = df.select("*", *k_cols)
-        if S.STOCHASTIC_D in attributes:
-            d_cols = []
-            for h in hs:
-                k = F.col(feature_column(S.STOCHASTIC_K, h))
-                lags = [k] + [F.lag(k, i).over(w) for i in range(1, D_SMOOTHING)]
-                ok = lags[0].isNotNull()
-                for x in lags:
-                    ok = ok & is_finite(x)
-                total = lags[0]
-                for x in lags[1:]:
-                    total = total + x
-                d_cols.append(F.when(ok, total / F.lit(float(D_SMOOTHING))).alias(feature_column(S.STOCHASTIC_D, h)))
-            df = df.select("*", *d_cols)
+            stage.append(F.when(full, ieee_divide(o - lo, hi - lo)).alias(feature_column(S.STOCHASTIC_K, h)))
+    df = df.select(*stage)
+
+    # Stage 5: stochastic D, a mean of three consecutive K.
+    if S.STOCHASTIC_D in attributes:
+        d_cols = []
+        for h in hs:
+            k = F.col(feature_column(S.STOCHASTIC_K, h))
+            lags = [k] + [F.lag(k, i).over(w) for i in range(1, D_SMOOTHING)]
+            ok = F.lit(True)
+            for x in lags:
+                ok = ok & is_finite(x)
+            total = lags[0]
+            for x in lags[1:]:
+                total = total + x
+            d_cols.append(F.when(ok, total / F.lit(float(D_SMOOTHING))).alias(feature_column(S.STOCHASTIC_D, h)))
+        df = df.select("*", *d_cols)
 
     if S.OBV in attributes:
         # Bars without a volume leave the OBV sequence after signing; the
@@ -215,8 +216,7 @@ def indicator_frame(
         df = df.select("*", *obv_cols)
 
     wanted = [feature_column(a, h) for a in sorted(attributes) if a in WINDOW_ATTRIBUTES for h in hs]
-    base = [c for c in bars.columns]
-    return df.select(*base, *wanted)
+    return df.select(*bars.columns, *wanted)
 
 
 def to_long(
