@@ -29,10 +29,8 @@ def calendar_date(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     head = F.substring(text, 1, 10)
-    return F.when(
-        text.rlike(_DATE_PREFIX),
-        F.try_to_timestamp(head, F.lit("yyyy-MM-dd")).cast("date"),
-    )
+    # The pattern fixes the layout; the cast rejects impossible days (2023-02-30).
+    return F.when(text.rlike(_DATE_PREFIX), head.try_cast("date"))
 
 
 def nan_to_null(x: Column | str) -> Column:

@@ -11,12 +11,12 @@ has no bar; earlier fetches are not used for it.
 The whole decision is ONE hash-partitioned aggregation on
 ``(Symbol, Date)`` with map-side partial aggregation:
 
-* ``hi = max(struct(fetched_at, fetch_id, row))`` is the latest fetch's
-  greatest row;
-* ``lo = min(struct(-fetched_at, -fetch_id, row))`` is the latest fetch's
-  smallest row.
+* ``hi = max(struct(fetched_at, fetch_id, fingerprint, row))`` is the
+  latest fetch's row with the greatest fingerprint;
+* ``lo = min(struct(-fetched_at, -fetch_id, fingerprint))`` carries the
+  latest fetch's smallest fingerprint.
 
-The latest fetch is consistent iff ``hi.row == lo.row``.  A symbol fetched
+The latest fetch is consistent iff both fingerprints are equal.  A symbol fetched
 over and over (an index refetched with overlapping windows) only lengthens
 its per-day groups, which partial aggregation collapses before the shuffle.
 """
@@ -57,20 +57,45 @@ def restrict_days(raw: DataFrame, first: dt.date | None, last: dt.date | None) -
     return raw
 
 
-def _latest_fetch_per_day(parsed: DataFrame) -> DataFrame:
+def row_fingerprint() -> F.Column:
+    """96-bit fingerprint of a landed row's date text and values (two independent hashes)."""
+    cols = [F.col("Date")] + [F.col(c) for c in VALUE_COLUMNS]
+    return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
+
+
+def latest_fetch_aggregates(parsed: DataFrame) -> DataFrame:
+    """Per ``(Symbol, Day)``: the latest fetch's greatest row ``hi`` and the fingerprints ``lo``.
+
+    ``hi = max(struct(fetched_at, fetch_id, fingerprint, row))`` and
+    ``lo = min(struct(-fetched_at, -fetch_id, fingerprint))``.  Both order
+    by the fetch first, so within the latest fetch ``hi`` holds the greatest
+    fingerprint and ``lo`` the smallest: the fetch's rows agree exactly when
+    they are equal (up to a 96-bit hash collision).  Both are declarative
+    aggregates, so they merge partially before the shuffle and also serve
+    as streaming state.
+    """
     ts = F.unix_micros(F.col("fetched_at"))
     row = F.struct(F.col("Date").alias("text"), *[F.col(c) for c in VALUE_COLUMNS])
+    fp = row_fingerprint()
     return (
         parsed.where(F.col("Day").isNotNull())
         .groupBy("Symbol", "Day")
         .agg(
-            F.max(F.struct(ts.alias("t"), F.col("fetch_id").alias("f"), row.alias("v"))).alias("hi"),
-            F.min(F.struct((-ts).alias("t"), (-F.col("fetch_id")).alias("f"), row.alias("v"))).alias("lo"),
+            F.max(F.struct(ts.alias("t"), F.col("fetch_id").alias("f"), fp.alias("h"), row.alias("v"))).alias("hi"),
+            F.min(F.struct((-ts).alias("t"), (-F.col("fetch_id")).alias("f"), fp.alias("h"))).alias("lo"),
         )
-        .withColumn("conflict", ~F.col("hi.v").eqNullSafe(F.col("lo.v")))
     )
 
 
+def consistent() -> F.Column:
+    """True where the latest fetch's rows for the day agree."""
+    return F.col("hi.h") == F.col("lo.h")
+
+
+def _latest_fetch_per_day(parsed: DataFrame) -> DataFrame:
+    return latest_fetch_aggregates(parsed).withColumn("conflict", ~consistent())
+
+
 def clean_bars(raw: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """One clean bar per ``(Symbol, Date)``; see the module docstring.
 
