@@ -75,21 +75,29 @@ def ewm_mean(bars: DataFrame, keys: list[str], column: str = "Open", com: float
     return bars.select(*keys, "Date", column).groupBy(*keys).applyInPandas(one_series, schema)
 
 
-def macd_frame(bars: DataFrame, keys: list[str], horizons=S.PRICE_HORIZONS, column: str = "Open") -> DataFrame:
+def macd_frame(
+    bars: DataFrame,
+    keys: list[str],
+    horizons=S.PRICE_HORIZONS,
+    column: str = "Open",
+    keep_columns: bool = False,
+) -> DataFrame:
     """MACD histogram per series for every fast/slow pair, wide.
 
     ``line = E(fast) - E(slow)`` of the price and the histogram is
     ``line - E(SIGNAL_COM)`` of the line, stored under the fast horizon in
     column ``macd_<fast>``.  The first bar gives 0; bars before the first
-    price give NULL.
+    price give NULL.  With ``keep_columns`` every input column is passed
+    through, which lets a wide frame gain the MACD columns without a join.
     """
     pairs = macd_pairs(horizons)
     names = [f"macd_{fast}" for fast, _ in pairs]
-    schema = T.StructType(
-        [T.StructField(k, _field_type(bars, k)) for k in keys]
-        + [T.StructField("Date", T.DateType())]
-        + [T.StructField(n, T.DoubleType()) for n in names]
-    )
+    if keep_columns:
+        base = list(bars.schema.fields)
+    else:
+        base = [T.StructField(k, _field_type(bars, k)) for k in keys] + [T.StructField("Date", T.DateType())]
+    schema = T.StructType(base + [T.StructField(n, T.DoubleType()) for n in names])
+    carried = [f.name for f in base]
     coms = sorted({h for pair in pairs for h in pair})
     signal_com = SIGNAL_COM
     ewm = _ewm_function()
@@ -98,7 +106,7 @@ def macd_frame(bars: DataFrame, keys: list[str], horizons=S.PRICE_HORIZONS, colu
         pdf = pdf.sort_values("Date", kind="stable")
         x = pdf[column].astype("float64")
         avg = {c: ewm(x, c) for c in coms}
-        out = pdf[keys + ["Date"]].copy()
+        out = pdf[carried].copy()
         for (fast, slow), name in zip(pairs, names):
             line = avg[fast] - avg[slow]
             out[name] = (line - ewm(line, signal_com)).to_numpy()

@@ -84,15 +84,15 @@ def conform_schema(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 def feature_matrix_wide(spark: SparkSession, folder: str, as_of=None, digits: int | None = 6) -> DataFrame:
     """One row per listing and day with one column per attribute and horizon (``a<attr>_h<h>``).
 
-    Built from the wide indicator rows before they are unpivoted, joined to
-    the MACD columns on the shared series partitioning: no pivot shuffle of
-    the long table.
+    Built from the wide indicator rows before they are unpivoted; the
+    per-series MACD step passes those rows through and adds its columns on
+    the same partitioning, so there is neither a pivot shuffle of the long
+    table nor a join.
     """
     as_of = resolve_as_of(spark, folder, as_of)
     series = load_series(spark, folder, as_of)
     wide = I.indicator_frame(series, SERIES_KEYS)
-    macd = E.macd_frame(series, SERIES_KEYS)
-    both = wide.join(macd, [*SERIES_KEYS, "Date"], "left")
+    both = E.macd_frame(wide, SERIES_KEYS, keep_columns=True)
     names = {**I.window_feature_columns(), **E.macd_feature_columns(), **I.raw_feature_columns()}
     cols = []
     for name, (attribute, horizon) in sorted(names.items(), key=lambda kv: kv[1]):

@@ -108,3 +108,17 @@ def test_point_in_time_ignores_later_fetches(spark, tables):
     moment = publish_jobs.before_latest_fetch(spark, tables)
     pit = publish_jobs.point_in_time_features(spark, tables, moment)
     assert pit.groupBy(*S.PRICE_FEATURE_KEYS).count().where("count > 1").limit(1).count() == 0
+
+
+def test_wide_matrix_holds_the_long_rows(spark, tables, batch_features):
+    wide = feature_jobs.feature_matrix_wide(spark, tables)
+    value_cols = [c for c in wide.columns if c.startswith("a")]
+    args = []
+    for c in value_cols:
+        attribute, horizon = c[1:].split("_h")
+        args += [F.lit(int(attribute)), F.lit(int(horizon)), F.col(c)]
+    long = wide.select("Date", "SymbolID", F.stack(F.lit(len(value_cols)), *args).alias("AttributeID", "Horizon", "Value"))
+    raw = F.col("AttributeID").isin(10, 11, 12, 13, 20)
+    long = long.where(raw | (F.col("Value").isNotNull() & ~F.isnan("Value")))
+    long = long.select("Date", "SymbolID", F.col("AttributeID").cast("int"), F.col("Horizon").cast("int"), "Value")
+    assert same_rows(long, batch_features)
