@@ -14,6 +14,7 @@ import re
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _MARKER = re.compile(r"@([a-z_]+)@")
+_JOB_MARKER = re.compile(r"@job:([a-z_]+)@")
 
 
 def _read(name: str) -> str:
@@ -22,8 +23,17 @@ def _read(name: str) -> str:
 
 
 def statement(job: str) -> str:
-    """The reference statement of a job, with shared steps expanded."""
+    """The reference statement of a job, with shared steps expanded.
+
+    ``@job:<name>@`` embeds another job's whole statement (for use inside
+    parentheses); ``@<step>@`` inserts a shared common table expression.
+    """
     text = _read(f"{job}.sql")
+    while True:
+        found = _JOB_MARKER.search(text)
+        if not found:
+            break
+        text = text.replace(found.group(0), statement(found.group(1)))
     while True:
         found = _MARKER.search(text)
         if not found:
