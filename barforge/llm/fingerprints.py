@@ -1,11 +1,12 @@
 """Document fingerprints by Order MinHash, with built-in functions only.
 
 The k-mers of a text are its overlapping pairs of words (split at single
-spaces; the last word also stands alone).  Each is numbered by its
-occurrence in the text, so that repeats count.  Their hashes fall into
-``BINS`` bins.  In each bin the two smallest are selected, put back into
-text order and hashed as a tuple.  Moving text around therefore changes a
-fingerprint, although the set of words stays the same.
+spaces; the last word also stands alone).  They are ordered by hash, and
+equal ones by their occurrence in the text.  The hashes fall into ``BINS``
+bins.  In each bin the two smallest occurrences are selected, put back into
+text order and hashed as a tuple; a k-mer that repeats can fill both places.
+Moving text around therefore changes a fingerprint, although the set of
+words stays the same.
 """
 
 from __future__ import annotations
@@ -28,19 +29,6 @@ def _bin(value: Column) -> Column:
     return F.shiftrightunsigned(value, 58)
 
 
-def _occurrence(kmers: Column, value: Column, index: Column) -> Column:
-    """How many equal k-mers stand before this one in the sorted array."""
-
-    def same(distance) -> Column:
-        return _hash_part(F.get(kmers, index - distance)) == _hash_part(value)
-
-    # The run of equal values is contiguous, so halving steps find its start exactly.
-    steps = F.array(*[F.lit(1 << n) for n in range(POSITION_BITS - 1, -1, -1)])
-    run = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
-        (index >= found + step) & F.coalesce(same(found + step), F.lit(False)), found + step).otherwise(found))
-    return F.when(~F.coalesce(same(2), F.lit(False)), F.lit(1)).otherwise(run)
-
-
 def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """``rows`` with column ``name``: the fingerprint of ``text`` as an array of longs.
 
@@ -48,10 +36,7 @@ def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     k-mers are left out.  Equal texts have equal fingerprints.  NULL counts
     as empty text, whose fingerprint is that of one empty word.
     """
-    words, kmers, numbered, least = (F.col(f"_{step}") for step in ("words", "kmers", "numbered", "least"))
-
-    def repeated(x: Column, i: Column) -> Column:
-        return F.coalesce(_hash_part(F.get(kmers, i - 1)) == _hash_part(x), F.lit(False))
+    words, kmers, least = (F.col(f"_{step}") for step in ("words", "kmers", "least"))
 
     def position(x: Column) -> Column:
         return x.bitwiseAND(F.lit(POSITION))
@@ -73,11 +58,9 @@ def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         rows.withColumn("_words", F.split(F.coalesce(F.col(text), F.lit("")), " "))
         .withColumn("_kmers", F.sort_array(F.transform(words, lambda x, i: _hash_part(
             F.xxhash64(x, F.get(words, i + 1))).bitwiseOR(position(i.cast("long"))))))
-        .withColumn("_numbered", F.sort_array(F.transform(kmers, lambda x, i: F.when(
-            repeated(x, i), _hash_part(F.xxhash64(_hash_part(x), _occurrence(kmers, x, i))).bitwiseOR(position(x))).otherwise(x))))
-        .withColumn("_least", F.filter(numbered, lambda x, i: (i < 2) | (_bin(F.get(numbered, i - 2)) != _bin(x))))
+        .withColumn("_least", F.filter(kmers, lambda x, i: (i < 2) | (_bin(F.get(kmers, i - 2)) != _bin(x))))
         .withColumn(name, starts)
-        .drop("_words", "_kmers", "_numbered", "_least")
+        .drop("_words", "_kmers", "_least")
     )
 
 

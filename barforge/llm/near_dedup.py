@@ -1,21 +1,23 @@
 """Near-duplicate detection by Order MinHash, verified by banded alignment.
 
 A text is its sequence of overlapping five-word shingles, each numbered by
-its occurrence.  For every seed, the three smallest hashes of numbered
-shingles are selected and hashed as a tuple in text order; two texts that
-share a tuple are candidates.  A candidate pair is aligned: shingles found
-in both texts are chained in the same order, within the band of offsets that
-the threshold allows.  The similarity is the number of chained shingles over
-the number of all shingles of both texts.
+its occurrence.  The hashes of numbered shingles fall into bins.  In each bin
+the three smallest are selected and hashed as a tuple in text order; two
+texts that share a tuple are candidates.  A candidate pair is aligned: distinct shingles
+found in both texts are chained in the same order, within the band of offsets
+that the threshold allows.  The similarity is the number of chained shingles
+over the number of distinct shingles in either text.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,11 @@ from barforge.llm.steps import join_group_facts, kept
 
 SHINGLE = 5
 SIMILARITY = 0.8
-SEEDS = 20
+# Each text has a tuple of its TUPLE smallest shingles in each of BINS bins.
+BIN_BITS = 5
+BINS = 1 << BIN_BITS
 TUPLE = 3
+SLICE = 4 << 20
 # Members compared with one hub in one task; larger groups are split and the hub is sent to each part.
 PART = 256
 
@@ -39,33 +44,70 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def numbered_shingles(words: list[str]) -> np.ndarray:
-    """A hash for each shingle that also depends on how often it occurred before; one shingle if there are fewer words."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE, len(words))
-    shingles = np.zeros(len(words) - width + 1 if words else 0, np.uint64)
-    for i in range(width):
-        shingles = _mix(shingles + hashes[i : i + len(shingles)] * _ODD)
-    order = np.argsort(shingles, kind="stable")
-    ranked = shingles[order]
-    places = np.arange(len(ranked))
-    starts = np.maximum.accumulate(np.where(np.r_[True, ranked[1:] != ranked[:-1]], places, 0)) if len(ranked) else places
-    times = np.empty(len(ranked), np.uint64)
-    times[order] = places - starts
-    return np.where(times > 0, _mix(shingles + times * _ODD), shingles)
-
-
-def order_minhash(shingles: np.ndarray) -> np.ndarray:
-    """One tuple hash per seed: its smallest shingles, combined in text order."""
-    salts = _mix(np.arange(1, SEEDS + 1, dtype=np.uint64) * _ODD)
-    count = min(TUPLE, len(shingles))
-    hashed = _mix(shingles[None, :] ^ salts[:, None])
-    least = np.argpartition(hashed, count - 1, axis=1)[:, :count] if count < len(shingles) else np.tile(np.arange(count), (SEEDS, 1))
-    chosen = shingles[np.sort(least, axis=1)]
-    keys = salts.copy()
-    for i in range(count):
-        keys = _mix(keys + chosen[:, i] * _ODD)
-    return keys
+@dataclass
+class Shingles:
+    """The shingles of a batch of texts, one after another; ``ends`` has the end of each text."""
+
+    ends: np.ndarray
+    values: np.ndarray
+    times: np.ndarray  # how often the same shingle stands before in its text
+    texts: list[bytes]  # a digest of each text's words
+
+    def __iter__(self) -> Iterator[slice]:
+        return (slice(a, b) for a, b in zip(np.r_[0, self.ends[:-1]], self.ends, strict=True))
+
+
+def _by_text(text: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A sort key: the text's number, then the leading bits of ``values``."""
+    return (text.astype(np.uint64) << np.uint64(44)) | (values >> np.uint64(20))
+
+
+def shingle(texts: pa.Array) -> Shingles:
+    """Cut texts into shingles, ignoring case and white space; a text of fewer words than a shingle is one shingle."""
+    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
+    coded = lists.flatten().dictionary_encode()
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    words = distinct[coded.indices.to_numpy()]
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes)
+    digests = [xxhash.xxh3_128_digest(words[a:b].tobytes()) for a, b in zip(ends - sizes, ends, strict=True)]
+    last = np.repeat(ends, sizes)
+    place = np.arange(len(words))
+    starts = place[(place + SHINGLE <= last) | (place == np.repeat(ends - sizes, sizes))]
+    values, last = np.zeros(len(starts), np.uint64), last[starts]
+    for i in range(SHINGLE):
+        inside = starts + i < last
+        following = words[np.minimum(starts + i, len(words) - 1)]
+        values = np.where(inside, _mix(values + following * _ODD), values)
+    counts = np.maximum(sizes - SHINGLE + 1, 1)
+    key = _by_text(np.repeat(np.arange(len(sizes)), counts), values)
+    order = np.argsort(key, kind="stable")
+    ranked, rank = key[order], np.arange(len(key))
+    first = np.maximum.accumulate(np.where(np.r_[True, ranked[1:] != ranked[:-1]][: len(rank)], rank, 0))
+    times = np.empty(len(key), np.int64)
+    times[order] = rank - first
+    return Shingles(np.cumsum(counts), values, times, digests)
+
+
+def order_minhash(found: Shingles) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, key)`` pairs: for each text and bin, a hash of its smallest numbered shingles in text order."""
+    sizes = np.diff(np.r_[0, found.ends])
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    numbered = _mix(found.values + found.times.astype(np.uint64) * _ODD)
+    order = np.argsort(_by_text(text, numbered), kind="stable")
+    # The leading bits of a hash are its bin, so bins lie together and start with their smallest hashes.
+    group = text[order] * BINS + (numbered[order] >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+    least = np.r_[np.ones(TUPLE, bool), group[TUPLE:] != group[:-TUPLE]][: len(group)]
+    group, place = group[least], order[least]
+    in_text = np.lexsort((place, group))
+    group, chosen = group[in_text], numbered[place[in_text]]
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][: len(group)])
+    sizes = np.diff(np.r_[starts, len(group)])
+    keys = _mix((group[starts] % BINS).astype(np.uint64) + _ODD)
+    for i in range(TUPLE):
+        following = chosen[np.minimum(starts + i, len(chosen) - 1)] if len(chosen) else chosen
+        keys = np.where(sizes > i, _mix(keys + following * _ODD), keys)
+    return group[starts] // BINS, keys
 
 
 def aligned_share(left: np.ndarray, right: np.ndarray, threshold: float = SIMILARITY) -> float:
@@ -92,32 +134,40 @@ def aligned_share(left: np.ndarray, right: np.ndarray, threshold: float = SIMILA
     return chained / (total - chained)
 
 
-def _words(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE`` bytes of text, which bounds the arrays made from them."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE
+        cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b > a:
+                yield batch.slice(a, b - a)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            words = _words(text)
-            keys = order_minhash(numbered_shingles(words)).view(np.int64).tolist() if words else []
-            rows.append((xxhash.xxh3_128_digest(" ".join(words)), keys))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "words": [r[0] for r in rows], "keys": [r[1] for r in rows]})
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        found = shingle(batch.column("text"))
+        text, keys = order_minhash(found)
+        offsets = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.texts, pa.binary()), lists], names=["doc_id", "words", "keys"])
 
 
-def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted, each hub before its members."""
     hub, shingles = None, np.empty(0, np.uint64)
-    for batch in batches:
+    for batch in _slices(batches):
+        found = shingle(batch.column("text"))
         links = []
-        for at, part, node, text in zip(batch["hub"], batch["part"], batch["node"], batch["text"], strict=True):
-            own = numbered_shingles(_words(text))
+        for at, part, node, own in zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "node")), found, strict=True):
+            distinct = found.values[own][found.times[own] == 0]
             if node == at:
-                hub, shingles = (at, part), own
-            elif hub == (at, part) and aligned_share(shingles, own) >= SIMILARITY:
+                hub, shingles = (at, part), distinct
+            elif hub == (at, part) and aligned_share(shingles, distinct) >= SIMILARITY:
                 links.append((at, node))
-        yield pd.DataFrame(links, columns=["hub", "node"]).astype("int64")
+        columns = list(zip(*links, strict=True)) or [(), ()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["hub", "node"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -168,7 +218,7 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = texts.where("wanted").select(F.col("doc_id").alias("node"), "text")
     rows = wanted.join(texts, "node").withColumn("follows", F.col("hub") != F.col("node"))
     rows = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "follows")
-    return rows.select("hub", "part", "node", "text").mapInPandas(_verify, "hub long, node long")
+    return rows.select("hub", "part", "node", "text").mapInArrow(_verify, "hub long, node long")
 
 
 def near_classes(docs: DataFrame, turns: int = 3) -> DataFrame:
@@ -177,14 +227,15 @@ def near_classes(docs: DataFrame, turns: int = 3) -> DataFrame:
     Texts with the same words (ignoring case and white space) form one node,
     so copies cost no comparisons.  In each bucket two hubs are compared with
     all members, and every further turn chooses other hubs for members that
-    are not connected yet.  Classes are the connected components.
+    are not connected yet, until a turn finds no link.  Classes are the
+    connected components.
 
     Empty and NULL texts form one class.  A row with a NULL ``doc_id`` is
     kept and has no class.  Rows that repeat a ``doc_id`` share its decision.
     Other columns are ignored.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    sketches = kept(texts.mapInPandas(_sketch, "doc_id long, words binary, keys array<long>"))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    sketches = kept(texts.mapInArrow(_sketch, "doc_id long, words binary, keys array<long>"))
     nodes = kept(
         sketches.groupBy("words").agg(F.min(F.struct("doc_id", "keys")).alias("first"), F.count("*").alias("copies"))
         .select("words", "copies", F.col("first.doc_id").alias("node"), F.col("first.keys").alias("keys"))
@@ -197,6 +248,8 @@ def near_classes(docs: DataFrame, turns: int = 3) -> DataFrame:
         if pairs.isEmpty():
             break
         found = kept(_linked(texts, pairs))
+        if found.isEmpty():
+            break
         links = found if links is None else links.unionByName(found)
         roots = components(links)
         buckets = buckets.drop("root").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))

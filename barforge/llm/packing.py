@@ -10,14 +10,17 @@ piece looks up its sequence by its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import os
+import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barforge.llm.steps import kept
 
@@ -25,47 +28,91 @@ LENGTH = 4096
 END_ID = 1
 # Pieces of one length are ranked in this many parts, since one length may hold most pieces.
 PARTS = 64
-# Ids of white-space-delimited words remembered by one task.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000  # words whose ids a worker keeps, about 200 MB
+MARKS = ".,;:!?|#$%&*"  # punctuation that often ends a word
+
+
+class WordCoder:
+    """Token ids of white-space-delimited words, remembered between batches of a worker.
+
+    Texts repeat their words, so the tokenizer runs once per new word.  This
+    holds for tokenizers that never join characters across white space, or
+    letters with the punctuation after them.
+    """
+
+    _open: dict[str, WordCoder] = {}
+
+    def __init__(self, path: str) -> None:
+        self.coder = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+
+    @classmethod
+    def of(cls, path: str) -> WordCoder:
+        if path not in cls._open:
+            cls._open[path] = cls(path)
+        return cls._open[path]
+
+    def word(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if letters and len(letters) < len(word) and letters[-1].isalpha():
+            return self.part(letters) + self.part(word[len(letters) :])
+        return self.part(word)
+
+    def part(self, part: str) -> bytes:
+        ids = self.known.get(part)
+        if ids is None:
+            if part.isascii() and part.isalpha():  # what the tokenizer's own splitting would pass to its model
+                found = [token.id for token in self.coder.model.tokenize(part.lower())]
+            else:
+                found = self.coder.encode(part, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+            self.known[part] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, without an end mark."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = lists.flatten().dictionary_encode()
+        ids = [self.word(word) for word in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        data, numbers = np.frombuffer(b"".join(ids), "<u4"), coded.indices.to_numpy()
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        for first, last in zip(np.r_[0, ends[:-1]], ends, strict=True):
+            words = numbers[first:last]
+            each = sizes[words]
+            shift = starts[words] - (np.cumsum(each) - each)
+            yield data[np.repeat(shift, each) + np.arange(each.sum())]
 
 
 def tokenise(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` (and ``ids``): documents as pieces of at most ``length`` tokens.
 
     A document is its token ids followed by ``END_ID``.  ``tokenizer`` is the
-    path of a tokenizer file that splits at white space; every worker must
-    be able to read it.  NULL counts as empty text, which is one piece of one
+    path of a tokenizer file that every worker can read; see ``WordCoder``
+    for what it may do.  NULL counts as empty text, which is one piece of one
     token.  Repeated rows and NULL ids are tokenised like any other row.
     """
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        coder = Tokenizer.from_file(tokenizer)
-        known: dict[str, bytes] = {"": b""}
-        end = np.array([END_ID], "<u4").tobytes()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = WordCoder.of(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
-                new = list(set(words).difference(known))
-                if len(known) + len(new) > REMEMBERED:
-                    known, new = {"": b""}, list(set(words) - {""})
-                for word, found in zip(new, coder.encode_batch(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-                data = b"".join(map(known.__getitem__, words)) + end
-                for piece, at in enumerate(range(0, len(data), 4 * length)):
-                    part = data[at : at + 4 * length]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            if keep_ids:
-                out["ids"] = [np.frombuffer(x, "<u4").astype(np.int32) for x in out["ids"]]
-            yield out if keep_ids else out.drop(columns="ids")
-
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select("doc_id", "text").mapInPandas(encode, schema)
+            texts = pc.fill_null(batch.column("text"), "")
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.encode(texts), strict=True):
+                ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
+                for piece, at in enumerate(range(0, len(ids), length)):
+                    part = ids[at : at + length]
+                    rows.append((doc_id, piece, at, len(part), zlib.crc32(part), part.astype(np.int32)))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t, _ in zip(columns, types, names, strict=False)], names=names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 def plan_patterns(counts: np.ndarray) -> list[tuple[list[int], int]]:

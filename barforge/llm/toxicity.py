@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from barforge.llm.steps import kept
 
-MAX_TRAINING_ROWS = 20_000  # labelled documents used for training
-MAX_TERMS = 5_000
+MAX_TRAINING_ROWS = 10_000  # labelled documents used for training
+MAX_TERMS = 1_000
 FOLDS = 5
 BEGINNING = 5  # letters; catches compounds and inflected forms
-STEPS, RATE, PENALTY = 300, 0.3, 2e-3
+STEPS, RATE, PENALTY = 150, 0.5, 2e-3
 
 _WORD = re.compile(r"[^\W\d_]+")
 
