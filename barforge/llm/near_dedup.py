@@ -184,27 +184,6 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _pairs(buckets: DataFrame, turn: int, total: int) -> DataFrame:
-    """Pairs of a bucket's two hubs with its members, where both are not connected yet.
-
-    Every turn ranks the members anew, so it has other hubs.
-    """
-    rank = F.xxhash64(F.lit(turn), "node") if turn else F.col("node")
-    entry = F.struct(rank.alias("rank"), "node", "root")
-    hubs = kept(
-        buckets.groupBy("key")
-        .agg(F.min(entry).alias("low"), F.max(entry).alias("high"), F.count("*").alias("members"), F.min("root").alias("a"), F.max("root").alias("b"))
-        .where("a != b")
-        .select("key", "members", F.array("low", "high").alias("hubs"))
-    )
-    return (
-        join_group_facts(buckets, hubs, "key", "members", total)
-        .select(F.explode("hubs").alias("hub"), "node", "root")
-        .where("hub.root != root").select("hub.node", F.col("node").alias("member")).distinct()
-        .toDF("hub", "node")
-    )
-
-
 def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts are similar."""
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
@@ -221,14 +200,41 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.select("hub", "part", "node", "text").mapInArrow(_verify, "hub long, node long")
 
 
-def near_classes(docs: DataFrame, turns: int = 3) -> DataFrame:
+def _labelled(rows: DataFrame, roots: DataFrame | None, node: str = "node", root: str = "root") -> DataFrame:
+    """``rows`` with the root of each ``node``; a node without links is its own root."""
+    if roots is None:
+        return rows.withColumn(root, F.col(node))
+    named = roots.select(F.col("node").alias(node), F.col("root").alias(root))
+    return rows.join(named, node, "left").withColumn(root, F.coalesce(root, node))
+
+
+def _unconnected(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
+    labelled = _labelled(_labelled(pairs, roots, "hub", "hub_root"), roots)
+    return kept(labelled.where("hub_root != root").select("hub", "node"))
+
+
+def _with_hubs(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets whose members are not all connected, each with the smallest member as ``hub``."""
+    hubs = kept(
+        buckets.groupBy("key")
+        .agg(F.min(F.struct("node", "root")).alias("first"), F.count("*").alias("members"), F.min("root").alias("a"), F.max("root").alias("b"))
+        .where("a != b")
+        .select("key", "members", F.col("first.node").alias("hub"), F.col("first.root").alias("hub_root"))
+    )
+    total = hubs.agg(F.sum("members")).first()[0] or 1
+    return join_group_facts(buckets, hubs, "key", "members", total).select("key", "node", "root", "hub", "hub_root")
+
+
+def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for each document; ``class_id`` is the smallest id of its class.
 
     Texts with the same words (ignoring case and white space) form one node,
-    so copies cost no comparisons.  In each bucket two hubs are compared with
-    all members, and every further turn chooses other hubs for members that
-    are not connected yet, until a turn finds no link.  Classes are the
-    connected components.
+    so copies cost no comparisons.  In each turn, the smallest member of a
+    bucket is its hub: it is compared with all members it is not connected
+    to, and then leaves the bucket.  A bucket is done when all its members
+    are connected.  After ``turns`` turns every pair in a bucket of up to
+    ``turns + 1`` members has been compared.  Classes are the connected
+    components.
 
     Empty and NULL texts form one class.  A row with a NULL ``doc_id`` is
     kept and has no class.  Rows that repeat a ``doc_id`` share its decision.
@@ -240,19 +246,21 @@ def near_classes(docs: DataFrame, turns: int = 3) -> DataFrame:
         sketches.groupBy("words").agg(F.min(F.struct("doc_id", "keys")).alias("first"), F.count("*").alias("copies"))
         .select("words", "copies", F.col("first.doc_id").alias("node"), F.col("first.keys").alias("keys"))
     )
-    buckets = kept(nodes.select(F.explode("keys").alias("key"), "node", F.col("node").alias("root")))
-    total = buckets.count()
+    open_rows = nodes.select(F.explode("keys").alias("key"), "node", F.col("node").alias("root"))
     links, roots = None, None
-    for turn in range(turns):
-        pairs = kept(_pairs(buckets, turn, total))
+    for _ in range(turns):
+        open_rows = kept(_with_hubs(open_rows))
+        pairs = kept(open_rows.where("root != hub_root").groupBy("hub", "node").agg(F.count("*").alias("shared")))
         if pairs.isEmpty():
             break
-        found = kept(_linked(texts, pairs))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-        buckets = buckets.drop("root").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+        # Most members of a class connect through the hub they share most tuples with; then few other pairs are left.
+        likely = pairs.groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("best")).select("best.hub", "node")
+        for chosen in (likely, pairs.select("hub", "node")):
+            found = kept(_linked(texts, _unconnected(chosen, roots)))
+            if not found.isEmpty():
+                links = found if links is None else links.unionByName(found)
+                roots = components(links)
+        open_rows = _labelled(open_rows.where("node != hub").select("key", "node"), roots)
     members = nodes.select("words", "copies", "node")
     if roots is not None:
         members = members.join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))

@@ -28,7 +28,7 @@ LENGTH = 4096
 END_ID = 1
 # Pieces of one length are ranked in this many parts, since one length may hold most pieces.
 PARTS = 64
-REMEMBERED = 1_000_000  # words whose ids a worker keeps, about 200 MB
+REMEMBERED = 500_000  # words whose ids a worker keeps, about 100 MB
 MARKS = ".,;:!?|#$%&*"  # punctuation that often ends a word
 
 

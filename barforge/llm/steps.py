@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """``df``, computed once into the shared checkpoint folder.
+    """``df``, computed once into a table in the shared checkpoint folder and read from there.
 
-    Later reads survive lost executors, and the plan before it is not run again.
+    Later reads survive lost executors, and neither the plan before it nor
+    what the optimizer has inferred from that plan is carried along.  The
+    table stays in the folder, like other checkpoints of the cluster.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
+    path = shared_dir(df.sparkSession, f"step-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, total: int) -> DataFrame:

@@ -86,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         store, root = _store(folder)
         name, out, packer = f"{root}/whole-{uuid.uuid4().hex}.warc.gz", None, zlib.compressobj(LEVEL, zlib.DEFLATED, GZIP)
         for batch in batches:
-            for page in batch.astype(object).where(batch.notna(), None).itertuples():
+            for page in batch.itertuples():
                 out = out or store.open_output_stream(name, compression=None)
                 out.write(packer.compress(_record(page)))
         if out:
@@ -94,7 +94,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pd.DataFrame({"file": [name]})
 
-    return pages.select("page_id", "url", "html", "refers_to").mapInPandas(write, "file string")
+    # As text, ids stay exact next to missing ones.
+    ids = [F.col(c).cast("string").alias(c) for c in ("page_id", "refers_to")]
+    return pages.select(*ids, "url", "html").mapInPandas(write, "file string")
 
 
 def _records(chunks: Iterator[bytes]) -> Iterator[bytes]:
