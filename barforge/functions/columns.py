@@ -18,6 +18,8 @@ INF = float("inf")
 # A landed trading date must start with YYYY-MM-DD.
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def calendar_date(text: Column | str) -> Column:
     """Calendar date written in the first ten characters of ``text``.
@@ -33,6 +35,11 @@ def calendar_date(text: Column | str) -> Column:
     return F.when(text.rlike(_DATE_PREFIX), head.try_cast("date"))
 
 
+def is_number(text: Column) -> Column:
+    """True if text is a decimal number; a cast would also take ``NaN``, ``Infinity`` and ``1d``."""
+    return text.rlike(_NUMBER)
+
+
 def nan_to_null(x: Column | str) -> Column:
     """Replace NaN by NULL so that missing values have one representation."""
     x = F.col(x) if isinstance(x, str) else x

@@ -48,28 +48,12 @@ def series_bars(clean: DataFrame, universe: DataFrame, as_of) -> DataFrame:
     """Clean bars of the history window, one row per bar and universe listing.
 
     Columns: ``SymbolID, source, Date, Open, High, Low, Close, Volume``,
-    hash-partitioned by series.
+    hash-partitioned by series.  Adaptive execution sizes the partitions.
     """
     first, last = history_bounds(as_of)
     window = clean.where(F.col("Date").between(F.lit(first), F.lit(last))).select("Symbol", "Date", *BAR_COLUMNS)
     stamped = attach_symbol_id(window, universe)
-    return stamped.select(*SERIES_KEYS, "Date", *BAR_COLUMNS).repartition(series_partitions(universe), *SERIES_KEYS)
-
-
-def series_partitions(universe: DataFrame) -> int:
-    """Partition count of the series exchange.
-
-    The window stages after it are CPU-heavy per row, so the count is set
-    explicitly (adaptive execution would coalesce the few shuffled bytes
-    onto a couple of cores).  It never exceeds the number of listings (a
-    series is never split) nor twice the cluster's parallelism, and it
-    follows ``spark.sql.shuffle.partitions`` when that is smaller.
-    """
-    spark = universe.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    listings = universe.count()
-    return max(1, min(configured, 2 * cores, listings))
+    return stamped.select(*SERIES_KEYS, "Date", *BAR_COLUMNS).repartition(*SERIES_KEYS)
 
 
 def price_feature_rows(

@@ -8,8 +8,10 @@ or nothing (see ``barforge.sinks.snapshot``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +49,17 @@ def default_root(spark: SparkSession) -> str:
 
 def replace_table(
     spark: SparkSession,
-    df: DataFrame,
+    result: DataFrame | Callable[[], DataFrame],
     root: str,
     name: str,
     schema: T.StructType,
     keys: list[str],
     **meta,
 ) -> snap.Published:
-    """Replace a published table with ``df``, all or nothing.
+    """Replace a published table with ``result``, all or nothing.
+
+    A function is called here, so that its failure is handled like one of the
+    computation.
 
     The result is conformed to ``schema`` and written once as a new
     version; the checks then read the written files: an empty result or a
@@ -65,7 +70,7 @@ def replace_table(
     path = f"{snap.table_root(root, name)}/versions/{version}"
     old_rows = snap.published_rows(spark, root, name)
     try:
-        conform_to(df, schema).write.mode("errorifexists").parquet(path)
+        conform_to(result() if callable(result) else result, schema).write.mode("errorifexists").parquet(path)
         written = spark.read.schema(schema).parquet(path)
         rows = written.count()
         if rows == 0:
@@ -77,6 +82,8 @@ def replace_table(
         snap.point_to(spark, root, name, version, rows=rows, **meta)
         return snap.Published(name, rows, True)
     except Exception as err:  # the old version stays published
+        if snap.current_version_path(spark, root, name) == path:  # the swap itself succeeded
+            return snap.Published(name, rows, True)
         snap.remove_own_version(spark, root, name, version)
         return snap.Published(name, old_rows, False, f"failed: {type(err).__name__}: {err}"[:500])
 
@@ -120,11 +127,13 @@ def refresh_feature_tables(
         if done is not None:
             outcomes.append(snap.Published(name, done["row_count"], done["replaced"]))
             continue
-        outcome = replace_table(spark, build(), root, name, schema, keys, as_of=as_of.isoformat(), run=state["run"])
+        outcome = replace_table(spark, build, root, name, schema, keys, as_of=as_of.isoformat(), run=state["run"])
         outcomes.append(outcome)
+        if not outcome.replaced:  # a rerun tries this table again
+            continue
         state["done"][name] = {"row_count": outcome.row_count, "replaced": outcome.replaced}
         snap.write_text_atomically(spark, f"{snap.table_root(root, RUN_STATE)}/{snap.POINTER}", json.dumps(state))
-    state["finished"] = True
+    state["finished"] = len(state["done"]) == len(jobs)
     snap.write_text_atomically(spark, f"{snap.table_root(root, RUN_STATE)}/{snap.POINTER}", json.dumps(state))
     return _results(spark, outcomes)
 
@@ -230,11 +239,6 @@ def _recompute(spark, folder, as_of, ids: list, bars: DataFrame) -> DataFrame:
     return rows.withColumn("Value", publish_round(F.col("Value"), 6))
 
 
-def utc_day(ts) -> F.Column:
-    """UTC calendar day of a timestamp column, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
-
-
 def merge_price_features(
     spark: SparkSession,
     folder: str,
@@ -264,6 +268,11 @@ def merge_price_features(
     return parts.read_parts(spark, root, name, S.PRICE_FEATURES)
 
 
+def _universe_digest(universe: DataFrame) -> str:
+    """Changes whenever a listing is added, removed or renamed."""
+    return str(universe.agg(F.bit_xor(F.xxhash64("ID", "ticker", "source")), F.count("*")).first())
+
+
 def incremental_price_features(
     spark: SparkSession,
     folder: str,
@@ -271,31 +280,37 @@ def incremental_price_features(
     root: str | None = None,
     name: str = "yf_data_incremental",
 ) -> DataFrame:
-    """Keep price features current batch by batch of landed fetches, resuming after a stop.
-
-    Fetches are taken in ``(fetched_at, fetch_id)`` order in batches of one
-    landing day.  Each batch recomputes the symbols it touches from every
-    fetch landed up to the batch's end (so warm-up windows and look-ahead
-    volumes see all bars) and commits them with the batch id in the same
-    atomic manifest swap.  A restart reads the last committed batch and
-    continues after it.
+    """Keep price features current by processing the fetches that landed since the last commit.
+
+    A batch is every fetch not committed yet, however late it landed.  It
+    recomputes the symbols it touches from all their landed fetches, so that
+    warm-up windows and look-ahead volumes see all bars.  The ids of the
+    committed fetches are written first and named in the same atomic manifest
+    swap as the rows; a stopped run leaves both as they were.  Another
+    ``as_of`` or a changed universe recomputes every symbol.  Each source
+    folder has a table of its own.
     """
     as_of = resolve_as_of(spark, folder, as_of)
     root = root or shared_dir(spark, "incremental")
+    name = f"{name}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     raw = read_table(spark, folder, "price_bars")
-    batches = [
-        r["b"]
-        for r in raw.select(utc_day(F.col("fetched_at")).alias("b")).distinct().orderBy("b").collect()
-    ]
+    universe = read_universe(spark, folder)
+    basis = {"as_of": as_of.isoformat(), "universe": _universe_digest(universe)}
     state = parts.manifest(spark, root, name)
-    done = state.get("last_batch")
-    for b in batches:
-        if done is not None and b.isoformat() <= done:
-            continue
-        end = dt.datetime.combine(b + dt.timedelta(days=1), dt.time.min, tzinfo=dt.timezone.utc)
-        landed = raw.where(F.col("fetched_at") < F.lit(end))
-        batch = raw.where(utc_day(F.col("fetched_at")) == F.lit(b))
-        touched = _touched_symbol_ids(spark, folder, batch)
-        fresh = _recompute(spark, folder, as_of, touched, landed)
-        parts.replace_parts(spark, fresh, root, name, touched, last_batch=b.isoformat(), as_of=as_of.isoformat())
+    landed = raw.select("fetch_id").distinct()
+    if all(state.get(k) == v for k, v in basis.items()):
+        committed = spark.read.schema("fetch_id long").parquet(state["fetches"])
+        fresh = join_dimension(landed, committed, "fetch_id", "left_anti")
+        touched = _touched_symbol_ids(spark, folder, join_dimension(raw, fresh, "fetch_id", "left_semi"))
+        changed = not fresh.isEmpty()
+    else:
+        touched = sorted({int(k) for k in state["parts"]} | {r["ID"] for r in universe.select("ID").distinct().collect()})
+        changed = True
+    if changed:
+        fetches = f"{snap.table_root(root, name)}/fetches/{uuid.uuid4().hex}"
+        landed.write.parquet(fetches)
+        # Bars that land while this runs belong to the next batch.
+        bars = join_dimension(raw, spark.read.schema("fetch_id long").parquet(fetches), "fetch_id", "left_semi")
+        rows = _recompute(spark, folder, as_of, touched, bars)
+        parts.replace_parts(spark, rows, root, name, touched, fetches=fetches, **basis)
     return parts.read_parts(spark, root, name, S.PRICE_FEATURES)

@@ -58,8 +58,11 @@ def restrict_days(raw: DataFrame, first: dt.date | None, last: dt.date | None) -
 
 
 def row_fingerprint() -> F.Column:
-    """96-bit fingerprint of a landed row's date text and values (two independent hashes)."""
-    cols = [F.col("Date")] + [F.col(c) for c in VALUE_COLUMNS]
+    """96-bit fingerprint of a landed row's date text and values (two independent hashes).
+
+    Spark's hashes skip NULLs, so it also covers which values are missing.
+    """
+    cols = [F.col("Date")] + [F.col(c) for c in VALUE_COLUMNS] + [F.col(c).isNull() for c in VALUE_COLUMNS]
     return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions import schemas as S
+from barforge.functions.columns import is_number
 from barforge.operators.joins import join_dimension
 
 # Quarantine reasons, checked in this order.
@@ -32,8 +33,13 @@ def parsed_observations(payload) -> F.Column:
 
 
 def is_json(payload) -> F.Column:
-    """True if the text is valid JSON of any kind."""
-    return F.get_json_object(payload, "$").isNotNull()
+    """True if the whole text is one valid JSON value.
+
+    The parser stops after the first value.  Between brackets, anything that
+    follows it is either an error or a second element.
+    """
+    listed = F.concat(F.lit("["), payload, F.lit("]"))
+    return F.get_json_object(listed, "$").isNotNull() & F.get_json_object(listed, "$[1]").isNull() & (F.trim(payload) != "")
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
@@ -105,7 +111,11 @@ def typed_observations(flat: DataFrame, strict: bool = True) -> DataFrame:
     (including the service's ``"."`` for a missing value) fails the job; a
     JSON null stays NULL.  Without ``strict`` such values become NULL.
     """
-    value = F.col("value").cast("double") if strict else F.col("value").try_cast("double")
+    text = F.col("value")
+    value = F.when(is_number(text), text.try_cast("double"))
+    if strict:
+        error = F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double")
+        value = F.when(text.isNotNull() & ~is_number(text), error).otherwise(value)
     date = F.to_date(F.col("date"), "yyyy-MM-dd") if strict else F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")).cast("date")
     return flat.select("series_id", date.alias("Date"), value.alias("Value"))
 
@@ -139,7 +149,7 @@ def observation_rows(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "pos",
         F.try_to_timestamp(F.col("o.date"), F.lit("yyyy-MM-dd")).cast("date").alias("Date"),
-        F.col("o.value").try_cast("double").alias("Value"),
+        F.when(is_number(F.col("o.value")), F.col("o.value").try_cast("double")).alias("Value"),
     ).where(F.col("Date").isNotNull())
     last = typed.groupBy("series_id", "fetch_id", "Date").agg(
         F.max(F.struct("pos", "Value", "fetched_at")).alias("m")

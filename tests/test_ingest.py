@@ -72,3 +72,12 @@ def test_ingest_groups_are_partially_aggregated(spark):
     assert "partial_max" in plan
     assert clean.first()["Open"] == 199.0
     assert not math.isnan(clean.first()["High"])
+
+
+def test_rows_that_differ_only_in_which_value_is_missing_conflict(spark):
+    columns = "fetch_id long, fetched_at timestamp, Symbol string, Date string, Open double, High double, Low double, Close double, Volume long, Dividends double, Splits double"
+    at = dt.datetime(2024, 1, 3)
+    rows = [(1, at, "AB", "2024-01-02", None, 2.0, 2.0, 2.0, 5, 0.0, 0.0), (1, at, "AB", "2024-01-02", 2.0, 2.0, 2.0, None, 5, 0.0, 0.0)]
+    raw = spark.createDataFrame(rows, columns)
+    assert clean_bars(raw).count() == 0
+    assert quarantined_bars(raw).count() == 2

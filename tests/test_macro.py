@@ -4,9 +4,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from barforge.functions.columns import is_number
 from barforge.functions.schemas import MACRO_PAYLOADS
 from barforge.operators import macro as M
 from barforge.sources import macro as src
+from barforge.sources.macro import is_json
 
 FETCHED = dt.datetime(2024, 8, 1, 12, 0, 0)
 
@@ -98,3 +100,12 @@ def test_ingest_keeps_latest_usable_and_last_duplicate(spark):
         (dt.date(2000, 1, 1), 3.0, 2),
         (dt.date(2000, 2, 1), None, 2),
     ]
+
+
+def test_only_complete_json_and_plain_numbers_count(spark):
+    # Deliberately malformed responses, made up for this test.
+    texts = ['{"observations": []}', '{"observations": []} more', "1, 2", "", "{"]
+    found = spark.createDataFrame(list(enumerate(texts)), "i int, payload string").select("i", is_json(F.col("payload")).alias("ok"))
+    assert [r.ok for r in found.orderBy("i").collect()] == [True, False, False, False, False]
+    numbers = spark.createDataFrame([(x,) for x in ("1.5", "-2e3", ".5", "NaN", "1d", "Infinity", ".", "")], "x string")
+    assert [bool(r.ok) for r in numbers.select(is_number(F.col("x")).alias("ok")).collect()] == [True] * 3 + [False] * 5
