@@ -106,7 +106,7 @@ def tokenise(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids: bo
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                 for piece, at in enumerate(range(0, len(ids), length)):
                     part = ids[at : at + length]
-                    rows.append((doc_id, piece, at, len(part), zlib.crc32(part), part.astype(np.int32)))
+                    rows.append((doc_id, piece, at, len(part), zlib.crc32(part), part.astype(np.int32) if keep_ids else None))
             columns = list(zip(*rows, strict=True)) or [()] * 6
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
