@@ -14,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ BIN_BITS = 5
 BINS = 1 << BIN_BITS
 TUPLE = 3
 SLICE = 4 << 20
+# Large buckets are split by further tuples, up to this many in all; similar texts share about half of their tuples.
+MOST_TUPLES = 4
 # Members compared with one hub in one task; larger groups are split and the hub is sent to each part.
 PART = 256
 
@@ -222,7 +225,14 @@ def _with_hubs(buckets: DataFrame) -> DataFrame:
         .select("key", "members", F.col("first.node").alias("hub"), F.col("first.root").alias("hub_root"))
     )
     total = hubs.agg(F.sum("members")).first()[0] or 1
-    return join_group_facts(buckets, hubs, "key", "members", total).select("key", "node", "root", "hub", "hub_root")
+    return join_group_facts(buckets, hubs, "key", "members", total).select("key", "node", "place", "root", "hub", "hub_root")
+
+
+def _split(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Smaller buckets: members stay together for each further tuple that they share."""
+    later = F.posexplode(F.expr("slice(keys, place + 2, size(keys))")).alias("ahead", "next")
+    rows = buckets.join(nodes.select("node", "keys"), "node").select("key", "node", "place", "root", later)
+    return rows.select(F.xxhash64("key", "next").alias("key"), "node", (F.col("place") + F.col("ahead") + 1).alias("place"), "root")
 
 
 def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
@@ -232,9 +242,10 @@ def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
     so copies cost no comparisons.  In each turn, the smallest member of a
     bucket is its hub: it is compared with all members it is not connected
     to, and then leaves the bucket.  A bucket is done when all its members
-    are connected.  After ``turns`` turns every pair in a bucket of up to
-    ``turns + 1`` members has been compared.  Classes are the connected
-    components.
+    are connected.  Buckets that are not done after ``turns`` turns, such as
+    those of a passage that many different texts quote, are split by the next
+    tuple their members share, up to ``MOST_TUPLES`` tuples.  Turns go on
+    until every bucket is done.  Classes are the connected components.
 
     Empty and NULL texts form one class.  A row with a NULL ``doc_id`` is
     kept and has no class.  Rows that repeat a ``doc_id`` share its decision.
@@ -246,10 +257,12 @@ def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
         sketches.groupBy("words").agg(F.min(F.struct("doc_id", "keys")).alias("first"), F.count("*").alias("copies"))
         .select("words", "copies", F.col("first.doc_id").alias("node"), F.col("first.keys").alias("keys"))
     )
-    open_rows = nodes.select(F.explode("keys").alias("key"), "node", F.col("node").alias("root"))
+    open_rows = nodes.select(F.posexplode("keys").alias("place", "key"), "node", F.col("node").alias("root"))
     links, roots = None, None
-    for _ in range(turns):
+    for turn in count():
         open_rows = kept(_with_hubs(open_rows))
+        if turn and turn % turns == 0 and turn // turns < MOST_TUPLES:
+            open_rows = kept(_with_hubs(_split(open_rows, nodes)))
         pairs = kept(open_rows.where("root != hub_root").groupBy("hub", "node").agg(F.count("*").alias("shared")))
         if pairs.isEmpty():
             break
@@ -260,7 +273,7 @@ def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
             if not found.isEmpty():
                 links = found if links is None else links.unionByName(found)
                 roots = components(links)
-        open_rows = _labelled(open_rows.where("node != hub").select("key", "node"), roots)
+        open_rows = _labelled(open_rows.where("node != hub").select("key", "node", "place"), roots)
     members = nodes.select("words", "copies", "node")
     if roots is not None:
         members = members.join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))

@@ -141,6 +141,15 @@ def test_mix_fills_budgets_with_prefixes_of_epochs(spark, odd, empty):
     assert mixing.mix(empty, ["kept"], {}).count() == 0
 
 
+def test_near_copies_among_texts_that_quote_one_passage(spark):
+    passage = prose(77, 150)
+    texts = [f"{passage} {prose(i, 90)}" for i in range(10)]
+    texts += [text + " " + prose(100 + i, 4) for i, text in enumerate(texts[6:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs, turns=1).collect()}
+    assert found == {i: i if i < 10 else i - 4 for i in range(14)}
+
+
 def test_near_copies_equal_all_pairs(spark, odd, empty):
     rng = random.Random(9)
     texts = [prose(i, rng.choice([3, 12, 60, 200])) for i in range(60)]
