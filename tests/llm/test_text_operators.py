@@ -146,7 +146,7 @@ def test_near_copies_among_texts_that_quote_one_passage(spark):
     texts = [f"{passage} {prose(i, 90)}" for i in range(10)]
     texts += [text + " " + prose(100 + i, 4) for i, text in enumerate(texts[6:])]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs, turns=1).collect()}
+    found = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs).collect()}
     assert found == {i: i if i < 10 else i - 4 for i in range(14)}
 
 
