@@ -45,6 +45,17 @@ STOCKS = T.StructType(
     ]
 )
 
+# One entry per listing and nightly run, with the ticker as that run read it.
+UNIVERSE_SNAPSHOTS = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("ID", T.LongType()),
+        T.StructField("Symbol", T.StringType()),
+    ]
+)
+
 MARKETS = T.StructType(
     [
         T.StructField("ID", T.LongType()),

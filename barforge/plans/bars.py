@@ -20,6 +20,7 @@ from barforge.plans.price import SERIES_KEYS, load_series
 from barforge.sources import bars as B
 from barforge.sources.tables import read_table
 from barforge.sources.universe import read_universe
+from barforge.sources.universe import universe_changes as compare_snapshots
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +41,11 @@ def symbol_universe(spark: SparkSession, folder: str) -> DataFrame:
     return read_universe(spark, folder)
 
 
+def universe_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings added, removed or re-tickered from one nightly universe snapshot to the next."""
+    return compare_snapshots(read_table(spark, folder, "universe_snapshots"))
+
+
 def bar_history_window(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Clean bars of the 24 years up to as_of stamped with the universe ID."""
     as_of = resolve_as_of(spark, folder, as_of)

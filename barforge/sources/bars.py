@@ -35,7 +35,7 @@ VALUE_COLUMNS = ["Open", "High", "Low", "Close", "Volume", "Dividends", "Splits"
 CLEAN_COLUMNS = ["Symbol", "Date", *VALUE_COLUMNS, "fetch_id", "fetched_at"]
 
 # Quarantine reasons.
-BAD_DATE = "bad_date"
+BAD_DATE = "date"
 CONFLICT = "conflict"
 
 
@@ -60,9 +60,11 @@ def restrict_days(raw: DataFrame, first: dt.date | None, last: dt.date | None) -
 def row_fingerprint() -> F.Column:
     """96-bit fingerprint of a landed row's date text and values (two independent hashes).
 
-    Spark's hashes skip NULLs, so it also covers which values are missing.
+    NaN counts as NULL.  Spark's hashes skip NULLs, so it also covers which
+    values are missing.
     """
-    cols = [F.col("Date")] + [F.col(c) for c in VALUE_COLUMNS] + [F.col(c).isNull() for c in VALUE_COLUMNS]
+    values = [F.col(c) if c == "Volume" else nan_to_null(c) for c in VALUE_COLUMNS]
+    cols = [F.col("Date"), *values, *[v.isNull() for v in values]]
     return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
 
 
@@ -128,11 +130,11 @@ def clean_bars(raw: DataFrame, first: dt.date | None = None, last: dt.date | Non
 def quarantined_bars(raw: DataFrame) -> DataFrame:
     """Landed rows that give no clean bar, with a reason.
 
-    ``bad_date``: the text does not start with a valid date.  ``conflict``:
+    ``date``: the text does not start with a valid date.  ``conflict``:
     the row belongs to the latest fetch of a day whose rows disagree.  Exact
-    copies appear once.
+    copies appear once, and NaN is returned as NULL.
     """
-    parsed = parse_bars(raw)
+    parsed = parse_bars(raw.withColumns({c: nan_to_null(c) for c in VALUE_COLUMNS if c != "Volume"}))
     bad = parsed.where(F.col("Day").isNull()).drop("Day").withColumn("reason", F.lit(BAD_DATE))
     conflicts = (
         _latest_fetch_per_day(parsed)

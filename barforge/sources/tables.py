@@ -19,6 +19,7 @@ SCHEMAS = {
     "macro_payloads": S.MACRO_PAYLOADS,
     "stocks": S.STOCKS,
     "markets": S.MARKETS,
+    "universe_snapshots": S.UNIVERSE_SNAPSHOTS,
     "sectors": S.SECTORS,
     "attributes": S.ATTRIBUTES,
 }

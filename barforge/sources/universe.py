@@ -7,7 +7,7 @@ in both tables gives two rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.operators.joins import join_dimension
@@ -48,6 +48,47 @@ def read_universe(spark: SparkSession, folder: str, missing_as_empty: bool = Fal
     return symbol_universe(stocks, markets)
 
 
+def universe_changes(snapshots: DataFrame) -> DataFrame:
+    """Listings added, removed or re-tickered between each snapshot and the next.
+
+    A listing is a ``source`` and ``ID``.  Of its entries in one snapshot the
+    one with the greatest ``entry_id`` counts.  Rows are dated by the later
+    snapshot.  Only the nights on which a listing was read are compared, so
+    the work grows with the entries; the calendar of nights is small.
+    """
+    listings = snapshots.groupBy("source", "ID", "snapshot_date").agg(
+        F.max(F.struct("entry_id", normalise_ticker(F.col("Symbol")).alias("ticker")))["ticker"].alias("ticker")
+    )
+    nights = Window.orderBy("snapshot_date")
+    calendar = snapshots.select("snapshot_date").distinct().select(
+        "snapshot_date",
+        F.lag("snapshot_date").over(nights).alias("night_before"),
+        F.lead("snapshot_date").over(nights).alias("night_after"),
+    )
+    own = Window.partitionBy("source", "ID").orderBy("snapshot_date")
+    seen = join_dimension(listings, calendar, "snapshot_date", "inner").select(
+        "*",
+        F.lag("snapshot_date").over(own).alias("seen_before"),
+        F.lag("ticker").over(own).alias("ticker_before"),
+        F.lead("snapshot_date").over(own).alias("seen_after"),
+    )
+    stayed = F.col("seen_before").eqNullSafe(F.col("night_before"))
+    none = F.lit(None).cast("string")
+
+    def change(when, date: str, kind: str, old, new):
+        row = F.struct(F.col(date).alias("snapshot_date"), F.lit(kind).alias("change"), old.alias("old_ticker"), new.alias("new_ticker"))
+        return F.when(when, row)
+
+    ticker, before = F.col("ticker"), F.col("ticker_before")
+    found = F.array(
+        change(F.col("night_before").isNotNull() & ~stayed, "snapshot_date", "added", none, ticker),
+        change(F.col("night_before").isNotNull() & stayed & ~ticker.eqNullSafe(before), "snapshot_date", "reticker", before, ticker),
+        change(~F.col("seen_after").eqNullSafe(F.col("night_after")), "night_after", "removed", ticker, none),
+    )
+    rows = seen.select("source", "ID", F.explode(F.array_compact(found)).alias("c"))
+    return rows.select("c.snapshot_date", "source", "ID", "c.change", "c.old_ticker", "c.new_ticker")
+
+
 def attach_symbol_id(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Stamp bars with the universe ID of their ticker.
 

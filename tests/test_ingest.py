@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.schemas import PRICE_BARS
 from barforge.sources.bars import clean_bars, quarantined_bars
+from barforge.sources.universe import universe_changes
 from barforge.sources.universe import symbol_universe
 
 T1 = dt.datetime(2024, 1, 5, 10, 0, 0)
@@ -48,7 +49,7 @@ def test_conflicting_rows_of_latest_fetch_quarantine_the_day(spark):
     )
     assert clean_bars(raw).count() == 0
     q = quarantined_bars(raw).groupBy("reason").count().collect()
-    assert {r["reason"]: r["count"] for r in q} == {"conflict": 2, "bad_date": 2}
+    assert {r["reason"]: r["count"] for r in q} == {"conflict": 2, "date": 2}
 
 
 def test_same_fetch_time_breaks_ties_by_fetch_id(spark):
@@ -81,3 +82,20 @@ def test_rows_that_differ_only_in_which_value_is_missing_conflict(spark):
     raw = spark.createDataFrame(rows, columns)
     assert clean_bars(raw).count() == 0
     assert quarantined_bars(raw).count() == 2
+
+
+def test_universe_changes_between_snapshots(spark):
+    entries = [  # made-up nights: 1 is re-tickered, 2 is away for a night, 3 has a repeated entry and an unchanged ticker
+        (1, "2024-01-01", "stocks", 1, "AA"), (2, "2024-01-01", "stocks", 2, "BB"), (3, "2024-01-01", "stocks", 3, "CC"),
+        (4, "2024-01-03", "stocks", 1, None), (5, "2024-01-03", "stocks", 3, "OLD"), (6, "2024-01-03", "stocks", 3, " cc\t"),
+        (7, "2024-01-04", "stocks", 1, None), (8, "2024-01-04", "stocks", 2, "bb"), (9, "2024-01-04", "markets", 3, "^X"),
+    ]
+    snapshots = spark.createDataFrame(entries, "entry_id long, snapshot_date string, source string, ID long, Symbol string")
+    snapshots = snapshots.withColumn("snapshot_date", snapshots["snapshot_date"].cast("date"))
+    got = {(str(r.snapshot_date), r.source, r.ID, r.change, r.old_ticker, r.new_ticker) for r in universe_changes(snapshots).collect()}
+    assert got == {
+        ("2024-01-03", "stocks", 1, "reticker", "AA", None), ("2024-01-03", "stocks", 2, "removed", "BB", None),
+        ("2024-01-04", "stocks", 2, "added", None, "BB"), ("2024-01-04", "stocks", 3, "removed", "CC", None),
+        ("2024-01-04", "markets", 3, "added", None, "^X"),
+    }
+    assert universe_changes(snapshots.limit(0)).count() == 0
