@@ -34,6 +34,10 @@ TUPLE = 3
 SLICE = 4 << 20
 # Members compared with one hub in one task; larger groups are split and the hub is sent to each part.
 PART = 256
+# Shingles of one part when all pairs are compared, so that long texts make smaller parts.
+PART_SHINGLES = 1 << 20
+# Shingles whose texts are counted at once when all pairs are compared.
+COLUMNS = 4096
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -170,6 +174,66 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["hub", "node"])
 
 
+def similar_pairs(texts: list[np.ndarray], roots: list[int]) -> list[tuple[int, int]]:
+    """Pairs of places in ``texts`` that connect all similar ones; texts with equal ``roots`` are connected already.
+
+    ``texts`` have distinct shingles in text order.  The shingles that each
+    two texts share are counted exactly, and only pairs with enough of them
+    are aligned.
+    """
+    sizes = np.array([len(t) for t in texts])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    _, column, found = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    repeated = found[column] > 1
+    owner, column = owner[repeated], (np.cumsum(found > 1) - 1)[column[repeated]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(texts), len(texts)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        has = np.zeros((len(texts), COLUMNS), np.float32)
+        has[owner[part], column[part] - first] = 1
+        shared += has @ has.T
+    able = np.triu(shared >= SIMILARITY * (sizes[:, None] + sizes - shared), 1)
+    root, links = np.array(roots), []
+    for i, j in np.argwhere(able).tolist():
+        if root[i] != root[j] and aligned_share(texts[i], texts[j]) >= SIMILARITY:
+            root[root == root[j]] = root[i]
+            links.append((i, j))
+    return links
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text, in text order."""
+    for batch in _slices(batches):
+        found = shingle(batch.column("text"))
+        first = found.times == 0
+        ends = np.r_[0, np.cumsum(first)[found.ends - 1]].astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.values[first].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), lists], names=["node", "shingles"])
+
+
+def _compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the members of each group; the rows of a group arrive together."""
+    group, nodes, roots, texts = None, [], [], []
+
+    def links() -> pa.RecordBatch:
+        pairs = similar_pairs(texts, roots) if len(texts) > 1 else []
+        columns = [pa.array([nodes[pair[side]] for pair in pairs], pa.int64()) for side in (0, 1)]
+        return pa.RecordBatch.from_arrays(columns, names=["hub", "node"])
+
+    for batch in batches:
+        lists = batch.column("shingles")
+        for at, (*own, node, root) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("key", "low", "high", "node", "root")), strict=True)):
+            if own != group:
+                yield links()
+                group, nodes, roots, texts = own, [], [], []
+            nodes.append(node)
+            roots.append(root)
+            texts.append(lists[at].values.to_numpy().copy())
+    yield links()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``(hub, node)`` links; ``root`` is the smallest node it is connected to."""
     both = kept(links.select("hub", "node").union(links.select("node", "hub")).distinct())
@@ -184,6 +248,13 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, text`` of the documents in ``nodes``, and of a few others."""
+    blocks = block_filter.blocks_for(nodes.count())
+    texts = block_filter.flag_members(docs, "doc_id", kept(block_filter.filter_of(nodes, "node", blocks)), blocks, "wanted")
+    return texts.where("wanted").select(F.col("doc_id").alias("node"), "text")
+
+
 def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts are similar."""
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
@@ -191,11 +262,7 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     members = join_group_facts(pairs, sizes.withColumn("members", F.col("parts") * PART), "hub", "members", max(1, pairs.count()))
     members = members.select("hub", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), "node")
     wanted = kept(hubs.unionByName(members))
-    nodes = wanted.select("node")
-    blocks = block_filter.blocks_for(wanted.count())
-    texts = block_filter.flag_members(docs, "doc_id", kept(block_filter.filter_of(nodes, "node", blocks)), blocks, "wanted")
-    texts = texts.where("wanted").select(F.col("doc_id").alias("node"), "text")
-    rows = wanted.join(texts, "node").withColumn("follows", F.col("hub") != F.col("node"))
+    rows = wanted.join(_texts_of(docs, wanted.select("node")), "node").withColumn("follows", F.col("hub") != F.col("node"))
     rows = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "follows")
     return rows.select("hub", "part", "node", "text").mapInArrow(_verify, "hub long, node long")
 
@@ -225,6 +292,40 @@ def _with_hubs(buckets: DataFrame) -> DataFrame:
     return join_group_facts(buckets, hubs, "key", "members", total).select("key", "node", "root", "hub", "hub_root")
 
 
+def _able(shingles: DataFrame) -> DataFrame:
+    """The nodes that can be similar to another: enough of their shingles occur in other texts too."""
+    single = shingles.select("node", F.xxhash64("shingles").alias("text"), F.explode("shingles").alias("shingle"))
+    blocks = block_filter.blocks_for(shingles.agg(F.sum(F.size("shingles"))).first()[0] or 0)
+    repeated = kept(block_filter.filter_of_repeated(single, "shingle", blocks))
+    flagged = block_filter.flag_members(single, "shingle", repeated, blocks, "shared")
+    counts = flagged.groupBy("node", "text").agg(F.count_if("shared").alias("shared"), F.count("*").alias("size"))
+    return counts.where(F.col("shared") >= SIMILARITY * F.col("size")).groupBy("node").agg(F.sum("size").alias("size"))
+
+
+def _linked_in_buckets(docs: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Links that connect all similar texts of each bucket, whatever its size.
+
+    Texts that cannot be similar to any other leave first.  A large bucket is
+    cut into parts, and each two parts are compared in a task of their own.
+    """
+    texts = _texts_of(docs, kept(buckets.select("node").distinct()))
+    texts = texts.withColumn("digest", F.xxhash64("text")).dropDuplicates(["node", "digest"]).select("node", "text")
+    shingles = kept(texts.mapInArrow(_distinct, "node long, shingles array<long>"))
+    rows = kept(buckets.select("key", "node", "root").join(kept(_able(shingles)), "node"))
+    sizes = kept(
+        rows.groupBy("key")
+        .agg(F.count("*").alias("members"), F.sum("size").alias("length"), F.min("root").alias("a"), F.max("root").alias("b"))
+        .where("a != b")
+        .select("key", "members", F.ceil(F.greatest(F.col("members") / PART, F.col("length") / PART_SHINGLES)).cast("int").alias("parts"))
+    )
+    placed = join_group_facts(rows, sizes, "key", "members", max(1, rows.count()))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part != other")
+    placed = placed.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "root")
+    groups = placed.join(shingles, "node").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return groups.select("key", "low", "high", "node", "root", "shingles").mapInArrow(_compare_all, "hub long, node long")
+
+
 def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for each document; ``class_id`` is the smallest id of its class.
 
@@ -232,9 +333,9 @@ def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
     so copies cost no comparisons.  In each turn, the smallest member of a
     bucket is its hub: it is compared with all members it is not connected
     to, and then leaves the bucket.  A bucket is done when all its members
-    are connected.  After ``turns`` turns every pair in a bucket of up to
-    ``turns + 1`` members has been compared.  Classes are the connected
-    components.
+    are connected.  The turns connect large classes with few comparisons;
+    in buckets that are still open after ``turns`` turns, all pairs that
+    could be similar are compared.  Classes are the connected components.
 
     Empty and NULL texts form one class.  A row with a NULL ``doc_id`` is
     kept and has no class.  Rows that repeat a ``doc_id`` share its decision.
@@ -261,6 +362,13 @@ def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
                 links = found if links is None else links.unionByName(found)
                 roots = components(links)
         open_rows = _labelled(open_rows.where("node != hub").select("key", "node"), roots)
+    else:
+        open_rows = kept(_with_hubs(open_rows))
+        if not open_rows.isEmpty():
+            found = kept(_linked_in_buckets(texts, open_rows))
+            if not found.isEmpty():
+                links = found if links is None else links.unionByName(found)
+                roots = components(links)
     members = nodes.select("words", "copies", "node")
     if roots is not None:
         members = members.join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))

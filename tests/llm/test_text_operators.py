@@ -150,6 +150,14 @@ def test_near_copies_among_texts_that_quote_one_passage(spark):
     assert found == {i: i if i < 10 else i - 4 for i in range(14)}
 
 
+def test_near_pairs_in_a_large_family_of_texts_with_one_passage(spark):
+    passage = prose(78, 300)
+    texts = [f"{passage} {prose(5000 + i % 100, 6)} {prose(6000 + i, 37)}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_classes(docs).collect()}
+    assert found == {i: i % 100 for i in range(200)}
+
+
 def test_near_copies_equal_all_pairs(spark, odd, empty):
     rng = random.Random(9)
     texts = [prose(i, rng.choice([3, 12, 60, 200])) for i in range(60)]
