@@ -79,6 +79,15 @@ def test_fingerprints(spark, odd, empty):
     assert fingerprints.fingerprints(empty).count() == 0
 
 
+def test_fingerprints_reflect_how_often_and_in_what_order_passages_repeat(spark):
+    one, two = prose(5, 150), prose(6, 150)
+    texts = [(" ".join([one] * 3), " ".join([one] * 200)), (" ".join([one, one, two, two]), " ".join([two, two, one, one]))]
+    rows = spark.createDataFrame(texts, "a string, b string")
+    rows = fingerprints.add_fingerprint(fingerprints.add_fingerprint(rows, "a", "p"), "b", "q")
+    often, order = (r.near for r in rows.select(fingerprints.likeness(F.col("p"), F.col("q")).alias("near")).collect())
+    assert often < 0.5 and order < 0.9
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("AKIA[A-Z0-9]+") == [{"aki", "kia"}]
     assert secret_scan.trigram_query("[0-9a-f]{32,}") == []
