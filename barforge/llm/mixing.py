@@ -42,8 +42,9 @@ def share_out(nodes: DataFrame, parent: list[str], node: str) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: Column, max_epochs: int) -> DataFrame:
     """The token budget of each leaf; ``leaves`` has the ``levels`` columns and ``tokens``.
 
-    ``weights[level][value]`` is a target weight; a value without one weighs
-    as much as its share of tokens, so unlisted levels keep their natural mix.
+    ``weights[level][value]`` is a target weight.  Siblings without one share
+    what the listed weights leave of one, by their tokens, so a listed weight
+    is a share of its parent and unlisted levels keep their natural mix.
     """
     rows = leaves.withColumn("supply", F.col("tokens").cast("double") * max_epochs).withColumn("budget", budget)
     for depth, level in enumerate(levels):
@@ -51,7 +52,10 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         known = F.coalesce(*[F.when(F.col(level).eqNullSafe(k), F.lit(float(w))) for k, w in weights.get(level, {}).items()], F.lit(None).cast("double"))
         nodes = rows.groupBy(*path).agg(F.sum("supply").alias("supply"), F.first("budget").alias("budget"))
         total = F.sum("supply").over(Window.partitionBy(*parent))
-        nodes = nodes.withColumn("weight", F.coalesce(known, F.col("supply") / total))
+        siblings = Window.partitionBy(*parent)
+        unlisted = F.sum(F.when(known.isNull(), F.col("supply"))).over(siblings)
+        rest = F.greatest(F.lit(1.0) - F.coalesce(F.sum(known).over(siblings), F.lit(0.0)), F.lit(0.0))
+        nodes = nodes.withColumn("weight", F.coalesce(known, rest * F.col("supply") / unlisted))
         nodes = nodes.withColumn("budget", F.least("budget", total))
         given = share_out(nodes, parent, level).select(*[F.col(c).alias(f"_{c}") for c in path], "given")
         match = [rows[c].eqNullSafe(given[f"_{c}"]) for c in path]

@@ -139,6 +139,12 @@ def test_budgets_go_to_siblings_first(spark):
     assert given == pytest.approx({("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 895, ("b", "y"): 895})
 
 
+def test_a_listed_weight_is_a_share_of_all_tokens(spark):
+    leaves = spark.createDataFrame([("en", 700), ("de", 200), ("fr", 100)], "lang string, tokens long")
+    given = {r.lang: r.budget for r in mixing.leaf_budgets(leaves, ["lang"], {"lang": {"en": 0.5}}, F.lit(600.0), 2).collect()}
+    assert given == pytest.approx({"en": 300, "de": 200, "fr": 100})
+
+
 def test_mix_fills_budgets_with_prefixes_of_epochs(spark, odd, empty):
     rows = [(i, prose(i, 10), "big" if i % 4 else "small") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
