@@ -54,7 +54,8 @@ class WordCoder:
 
     def word(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
-        if letters and len(letters) < len(word) and letters[-1].isalpha():
+        # Lower case can add a combining mark to a letter, which the tokenizer joins with the punctuation.
+        if letters and len(letters) < len(word) and letters[-1].isalpha() and letters.lower()[-1].isalpha():
             return self.part(letters) + self.part(word[len(letters) :])
         return self.part(word)
 

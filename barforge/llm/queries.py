@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import exact_dedup, mixing, near_dedup, packing, quality, secret_scan, toxicity, warc
+from barforge.llm import exact_dedup, fill_in_middle, full_packing, importance, mixing, near_dedup, packing, quality, secret_scan, toxicity, warc
 from barforge.llm.steps import kept, table
 from barforge.plans.common import shared_dir
 
@@ -88,3 +88,22 @@ def tokenizer_path() -> str:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(packing.tokenise(table(spark, folder, "documents"), tokenizer_path()))
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the new and of the restored text."""
+    rows = fill_in_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("fim.form"), F.col("fim.output"))
+    return rows.select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn by their likeness to the benchmark texts."""
+    return importance.importance(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def unpadded_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of a document stands in training sequences of 2048 tokens."""
+    return full_packing.pack_full(table(spark, folder, "documents"), tokenizer_path(), keep_ids=False)
