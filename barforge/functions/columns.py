@@ -121,13 +121,3 @@ def iso_text(d: Column | str) -> Column:
     """Format a date as ``YYYY-MM-DD`` text, for exports."""
     d = F.col(d) if isinstance(d, str) else d
     return F.date_format(d, "yyyy-MM-dd")
-
-
-def publish_round(x: Column, digits: int = 6) -> Column:
-    """Round a feature value for publishing; infinities and NULL pass through.
-
-    Published tables carry values to ``digits`` decimals so that reruns with
-    different partitioning (and other engines reading the same inputs) give
-    identical files.  ``+ 0.0`` turns a negative zero into zero.
-    """
-    return F.when(is_finite(x), F.round(x, digits) + F.lit(0.0)).otherwise(x)

@@ -24,7 +24,8 @@ def daily_returns(series: DataFrame, keys: list[str]) -> DataFrame:
     """``ret = F / F(previous bar) - 1`` with F the last non-null open; undefined rows dropped."""
     w = W.series_window(keys)
     carried = series.select(*keys, "Date", W.carry_forward("Open", w).alias("_f"))
-    ret = carried.select(*keys, "Date", W.one_row_return("_f", w).alias("ret"))
+    carried = carried.select("*", F.lag("_f", 1).over(w).alias("_before"))
+    ret = carried.select(*keys, "Date", W.one_row_return(F.col("_f"), F.col("_before")).alias("ret"))
     return ret.where(defined(F.col("ret")))
 
 
@@ -105,33 +106,48 @@ def rolling_beta(returns: DataFrame, index_returns: DataFrame, pairs: int = 60)
 
     ``index_returns`` (``Date, x``) has one row per trading day, so it is
     bounded by the data span and joined by broadcast after a size check.
-    ``beta = cov(x, y) / var(x)`` from running sums differenced by ``lag``;
-    a row needs ``pairs`` pairs and a non-zero index variance.
+    ``beta = cov(x, y) / var(x)``; a row needs ``pairs`` pairs and a non-zero
+    index variance.
     """
     y = returns.where(is_finite(F.col("ret"))).select("SymbolID", "Date", F.col("ret").alias("y"))
     x = index_returns.where(is_finite(F.col("x")))
-    joined = join_dimension(y, x, "Date", "inner")
     w = Window.partitionBy("SymbolID").orderBy("Date")
-    run = W.running(w)
-    sums = joined.select(
-        "SymbolID",
-        "Date",
-        F.row_number().over(w).alias("_n"),
-        F.sum("x").over(run).alias("_sx"),
-        F.sum("y").over(run).alias("_sy"),
-        F.sum(F.col("x") * F.col("y")).over(run).alias("_sxy"),
-        F.sum(F.col("x") * F.col("x")).over(run).alias("_sxx"),
-    )
-    n = float(pairs)
-
-    def t(c: str):
-        return W.trailing_total(F.col(c), pairs, w)
-
-    sx, sy, sxy, sxx = t("_sx"), t("_sy"), t("_sxy"), t("_sxx")
-    cov = sxy - sx * sy / F.lit(n)
-    var = sxx - sx * sx / F.lit(n)
-    beta = F.when((F.col("_n") >= pairs) & (var != 0), cov / F.when(var != 0, var))
-    return sums.select("SymbolID", "Date", beta.alias("beta")).where(F.col("beta").isNotNull())
+    recent = w.rowsBetween(-(pairs - 1), 0)
+    found = join_dimension(y, x, "Date", "inner").select(
+        "SymbolID", "Date", F.count("x").over(recent).alias("_n"),
+        F.covar_pop("x", "y").over(recent).alias("_cov"), F.var_pop("x").over(recent).alias("_var"))
+    found = found.where((F.col("_n") == pairs) & (F.col("_var") > 0))
+    return found.select("SymbolID", "Date", (F.col("_cov") / F.col("_var")).alias("beta"))
+
+
+def monthly_returns(series: DataFrame) -> DataFrame:
+    """``SymbolID, month, ret``: finite returns from a calendar month's last open to the next month's."""
+    prices = series.where(F.col("Open").isNotNull()).groupBy("SymbolID", F.trunc("Date", "month").alias("month")).agg(
+        F.max(F.struct("Date", "Open"))["Open"].alias("price"))
+    w = Window.partitionBy("SymbolID").orderBy("month")
+    before = prices.select("*", F.lag("month").over(w).alias("_month"), F.lag("price").over(w).alias("_price"))
+    rows = before.where(F.col("_month") == F.add_months("month", -1))
+    rows = rows.select("SymbolID", "month", W.one_row_return(F.col("price"), F.col("_price")).alias("ret"))
+    return rows.where(is_finite(F.col("ret")))
+
+
+def macro_sensitivity(returns: DataFrame, changes: DataFrame, least_months: int = 12) -> DataFrame:
+    """Slope and correlation of each symbol's monthly returns on the macro changes of the same month.
+
+    ``changes`` has ``Date, AttributeID, Value``; a month's latest date counts.
+    Pairs need ``least_months`` months.  ``slope`` is NULL if the changes don't
+    vary, ``corr`` if either side doesn't.
+    """
+    monthly = changes.groupBy("AttributeID", F.trunc("Date", "month").alias("month")).agg(
+        F.max(F.struct("Date", "Value"))["Value"].alias("change"))
+    pairs = join_dimension(returns, monthly.where(is_finite(F.col("change"))), "month")
+    found = pairs.groupBy("SymbolID", "AttributeID").agg(
+        F.count("*").alias("n"), F.covar_pop("ret", "change").alias("cov"), F.var_pop("ret").alias("var_ret"), F.var_pop("change").alias("var_change"),
+        F.min("ret").alias("_a"), F.max("ret").alias("_b"), F.min("change").alias("_c"), F.max("change").alias("_d"))
+    varies = F.col("_c") < F.col("_d")
+    return found.where(F.col("n") >= least_months).select(
+        "SymbolID", "AttributeID", "n", F.when(varies, F.col("cov") / F.col("var_change")).alias("slope"),
+        F.when(varies & (F.col("_a") < F.col("_b")), F.col("cov") / F.sqrt("var_ret") / F.sqrt("var_change")).alias("corr"))
 
 
 def quantiles_by(rows: DataFrame, key: str, value: str, probs, names, accuracy: int = 10000) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions import schemas as S
-from barforge.functions.columns import defined, ieee_divide, is_finite
+from barforge.functions.columns import defined, finite_or_null, ieee_divide, is_finite
 from barforge.operators import windows as W
 
 # Attribute ids computed with Spark windows; MACD comes from the ewm module.
@@ -75,115 +75,65 @@ def indicator_frame(
     ``plans.price``); every stage then reuses that partitioning and the
     one sort by ``keys, Date``.  Derived values are NULL where undefined.
 
-    Spark's ``Window`` operator makes one pass per distinct frame, and
-    functions sharing a frame share the pass.  The stages are therefore
-    laid out so that all running totals exist before stage 4, where the
-    lags at each horizon for means, RSI, volatility and stochastic K share
-    one frame per horizon.
+    Lags become columns of their own before any arithmetic, so each is
+    computed once.
     """
     attributes = set(attributes)
     hs = list(horizons)
     w = W.series_window(keys)
-    run = W.running(w)
-    need_ma = bool(attributes & {S.MOVING_AVERAGE, S.PRICE_RATIO})
-    need_k = bool(attributes & {S.STOCHASTIC_K, S.STOCHASTIC_D})
-    need_rsi = S.RSI in attributes
-    need_vol = S.VOLATILITY in attributes
-    levels = W.block_levels(hs)
-    extrema = {_P + "mlo": "min", _P + "mhi": "max"}
-
-    # Stage 1: row inputs, running totals, lags and leads of the bar columns,
-    # and the short sliding extrema.
     o = F.col("Open")
-    od = W.exact_price(o)
-    lh_ok = is_finite(F.col("Low")) & is_finite(F.col("High"))
-    stage = [F.col("*")]
-    if need_ma:
-        stage += [
-            F.count(od).over(run).alias(_P + "co"),
-            F.coalesce(F.sum(od).over(run), F.lit(0).cast(W.PRICE_DECIMAL)).alias(_P + "so"),
-        ]
-    if S.TREND in attributes:
-        for h in hs:
-            p = F.lag(o, h).over(w)
-            stage.append((ieee_divide(o - p, p) * F.lit(100.0)).alias(feature_column(S.TREND, h)))
-    if need_vol:
-        stage.append(W.carry_forward("Open", w).alias(_P + "f"))
-    if need_rsi:
-        stage.append((od - F.lag(od, 1).over(w)).alias(_P + "d"))
-    if need_k:
-        stage.append(F.count(F.when(lh_ok, F.lit(1))).over(run).alias(_P + "clh"))
-        stage += W.block_frame_columns(_P + "mlo", "min", F.when(lh_ok, F.col("Low")), hs, w)
-        stage += W.block_frame_columns(_P + "mhi", "max", F.when(lh_ok, F.col("High")), hs, w)
-    if S.OBV in attributes:
-        stage.append(W.next_row_signed("Volume", "Open", w).alias(_P + "sv"))
-    df = bars.select(*stage)
-
-    # Stage 2: running RSI sides, one-row returns, first block level.
-    stage = [F.col("*")]
-    if need_rsi:
-        d = F.col(_P + "d")
-        stage += [
-            F.count(F.when(d >= 0, d)).over(run).alias(_P + "cg"),
-            F.coalesce(F.sum(F.when(d >= 0, d)).over(run), F.lit(0)).alias(_P + "sg"),
-            F.count(F.when(d < 0, d)).over(run).alias(_P + "cl"),
-            F.coalesce(F.sum(F.when(d < 0, -d)).over(run), F.lit(0)).alias(_P + "sl"),
-        ]
-    if need_vol:
-        stage.append(W.one_row_return(_P + "f", w).alias(_P + "r"))
-    if need_k and len(levels) > 1:
-        stage += [W.block_level_column(p, kind, levels[0], w) for p, kind in extrema.items()]
-    if len(stage) > 1:
-        df = df.select(*stage)
-
-    # Stage 3: running sums of returns, further block levels.
-    stage = [F.col("*")]
-    if need_vol:
-        r = F.col(_P + "r")
-        rv = F.when(is_finite(r), r)
-        stage += [
-            F.count(rv).over(run).alias(_P + "cr"),
-            F.coalesce(F.sum(rv).over(run), F.lit(0.0)).alias(_P + "s1"),
-            F.coalesce(F.sum(rv * rv).over(run), F.lit(0.0)).alias(_P + "s2"),
-        ]
-    if len(stage) > 1:
-        df = df.select(*stage)
-    if need_k:
-        for lower in levels[1:-1]:
-            df = df.select("*", *[W.block_level_column(p, kind, lower, w) for p, kind in extrema.items()])
-
-    # Stage 4: every windowed value from the running totals and blocks.
-    stage = [F.col("*")]
+
+    # What the bar before and the bars at each horizon had.
+    df = bars.select(
+        "*",
+        F.row_number().over(w).alias(_P + "row"),
+        F.lag(o, 1).over(w).alias(_P + "last"),
+        F.last(o, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(_P + "carried"),
+        *[F.lag(o, h).over(w).alias(f"{_P}p{h}") for h in hs if S.TREND in attributes],
+        W.next_row_signed("Volume", "Open", w).alias(_P + "sv"),
+    )
+
+    # The values whose statistics over each horizon the indicators are made of.
+    carried, change = F.col(_P + "carried"), finite_or_null(o - F.col(_P + "last"))
+    both = is_finite(F.col("Low")) & is_finite(F.col("High"))
+    gain, loss = F.when(change >= 0, change), F.when(change < 0, -change)
+    df = df.withColumns({
+        _P + "o": finite_or_null(o),
+        _P + "r": finite_or_null(W.one_row_return(F.coalesce(o, carried), carried)),
+        _P + "gain": gain, _P + "gains": gain.isNotNull().cast("int"), _P + "loss": loss, _P + "losses": loss.isNotNull().cast("int"),
+        # NaN is greater than any number, so a maximum shows whether a value is missing.
+        _P + "lo": F.when(both, F.col("Low")), _P + "hi": F.when(both, F.col("High")).otherwise(F.lit(float("nan"))),
+    })
+    df = W.with_window_statistics(
+        df, w, hs,
+        means=[_P + "o"] if attributes & {S.MOVING_AVERAGE, S.PRICE_RATIO} else [],
+        deviations=[_P + "r"] if S.VOLATILITY in attributes else [],
+        totals=[_P + c for c in ("gain", "gains", "loss", "losses")] if S.RSI in attributes else [],
+        extrema={_P + "mlo": f"min:{_P}lo", _P + "mhi": f"max:{_P}hi"} if attributes & {S.STOCHASTIC_K, S.STOCHASTIC_D} else {},
+    )
+
+    def side_mean(values: str, counts: str, h: int):
+        count = F.col(f"{_P}{counts}_sum{h}")
+        return F.when(count > 0, F.col(f"{_P}{values}_sum{h}") / count).otherwise(F.lit(RSI_FLOOR))
+
+    found = {}
     for h in hs:
-        if need_ma:
-            ma = W.full_window_mean(F.col(_P + "so"), F.col(_P + "co"), h, w)
-            stage.append(ma.alias(feature_column(S.MOVING_AVERAGE, h)))
-            if S.PRICE_RATIO in attributes:
-                stage.append(ieee_divide(o, ma).alias(feature_column(S.PRICE_RATIO, h)))
-        if need_rsi:
-            cg = W.trailing_total(F.col(_P + "cg"), h, w)
-            cl = W.trailing_total(F.col(_P + "cl"), h, w)
-            g = F.when(cg > 0, W.trailing_total(F.col(_P + "sg"), h, w).cast("double") / cg).otherwise(
-                F.lit(RSI_FLOOR)
-            )
-            lo = F.when(cl > 0, W.trailing_total(F.col(_P + "sl"), h, w).cast("double") / cl).otherwise(
-                F.lit(RSI_FLOOR)
-            )
-            stage.append((F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo)).alias(feature_column(S.RSI, h)))
-        if need_vol:
-            stage.append(
-                W.full_window_stddev(F.col(_P + "s1"), F.col(_P + "s2"), F.col(_P + "cr"), h, w).alias(
-                    feature_column(S.VOLATILITY, h)
-                )
-            )
-        if need_k:
-            full = W.trailing_total(F.col(_P + "clh"), h, w) == h
-            lo = W.window_extremum(_P + "mlo", "min", h, w)
-            hi = W.window_extremum(_P + "mhi", "max", h, w)
-            stage.append(F.when(full, ieee_divide(o - lo, hi - lo)).alias(feature_column(S.STOCHASTIC_K, h)))
-    df = df.select(*stage)
-
-    # Stage 5: stochastic D, a mean of three consecutive K.
+        if S.TREND in attributes:
+            found[S.TREND, h] = ieee_divide(o - F.col(f"{_P}p{h}"), F.col(f"{_P}p{h}")) * F.lit(100.0)
+        if attributes & {S.MOVING_AVERAGE, S.PRICE_RATIO}:
+            found[S.MOVING_AVERAGE, h] = F.col(f"{_P}o_mean{h}")
+            found[S.PRICE_RATIO, h] = ieee_divide(o, F.col(f"{_P}o_mean{h}"))
+        if S.VOLATILITY in attributes:
+            found[S.VOLATILITY, h] = F.when(F.lit(h > 1), F.sqrt(F.col(f"{_P}r_dev{h}") / max(h - 1, 1)))
+        if S.RSI in attributes:
+            strength = side_mean("gain", "gains", h) / side_mean("loss", "losses", h)
+            found[S.RSI, h] = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + strength)
+        if attributes & {S.STOCHASTIC_K, S.STOCHASTIC_D}:
+            lo, hi = F.col(f"{_P}mlo_of{h}"), F.col(f"{_P}mhi_of{h}")
+            found[S.STOCHASTIC_K, h] = F.when((F.col(_P + "row") >= h) & ~F.isnan(hi), ieee_divide(o - lo, hi - lo))
+    df = df.withColumns({feature_column(*key): value for key, value in found.items()})
+
+    # Stochastic D is a mean of three consecutive K.
     if S.STOCHASTIC_D in attributes:
         d_cols = []
         for h in hs:

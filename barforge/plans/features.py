@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions import schemas as S
-from barforge.functions.columns import publish_round
 from barforge.operators import analytics as A
 from barforge.operators import ewm as E
 from barforge.operators import indicators as I
@@ -81,7 +80,7 @@ def conform_schema(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return conform_to(price_features(spark, folder, as_of), S.PRICE_FEATURES)
 
 
-def feature_matrix_wide(spark: SparkSession, folder: str, as_of=None, digits: int | None = 6) -> DataFrame:
+def feature_matrix_wide(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """One row per listing and day with one column per attribute and horizon (``a<attr>_h<h>``).
 
     Built from the wide indicator rows before they are unpivoted; the
@@ -96,10 +95,7 @@ def feature_matrix_wide(spark: SparkSession, folder: str, as_of=None, digits: in
     names = {**I.window_feature_columns(), **E.macd_feature_columns(), **I.raw_feature_columns()}
     cols = []
     for name, (attribute, horizon) in sorted(names.items(), key=lambda kv: kv[1]):
-        value = F.col(name).cast("double")
-        if digits is not None:
-            value = publish_round(value, digits)
-        cols.append(value.alias(I.feature_column(attribute, horizon)))
+        cols.append(F.col(name).cast("double").alias(I.feature_column(attribute, horizon)))
     return both.where(F.col("Date") >= F.lit(retention_start(as_of))).select("Date", "SymbolID", *cols)
 
 
@@ -115,20 +111,20 @@ def labelled_features(spark: SparkSession, folder: str, as_of=None) -> DataFrame
 
 
 def _one_series(spark, folder, as_of, attribute, horizon) -> DataFrame:
-    rows = compute_price_features(spark, folder, as_of, [attribute], digits=None)
+    rows = compute_price_features(spark, folder, as_of, [attribute])
     return rows.where(F.col("Horizon") == horizon)
 
 
-def cross_section_rank(spark: SparkSession, folder: str, as_of=None, digits: int | None = 6) -> DataFrame:
+def cross_section_rank(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Daily percentile rank of every symbol's 20-row trend."""
     out = A.cross_section_rank(_one_series(spark, folder, as_of, S.TREND, 20))
-    return out.withColumn("pct", publish_round(F.col("pct"), digits)) if digits is not None else out
+    return out
 
 
-def top_momentum_symbols(spark: SparkSession, folder: str, as_of=None, k: int = 10, digits: int | None = 6) -> DataFrame:
+def top_momentum_symbols(spark: SparkSession, folder: str, as_of=None, k: int = 10) -> DataFrame:
     """The ``k`` symbols with the strongest 250-row trend each day (a top-k report)."""
     out = A.top_by_date(_one_series(spark, folder, as_of, S.TREND, 250), k)
-    return out.withColumn("Value", publish_round(F.col("Value"), digits)) if digits is not None else out
+    return out
 
 
 def _returns(spark, folder, as_of) -> tuple[DataFrame, DataFrame]:
@@ -138,7 +134,7 @@ def _returns(spark, folder, as_of) -> tuple[DataFrame, DataFrame]:
 
 
 def rolling_beta_to_index(
-    spark: SparkSession, folder: str, as_of=None, pairs: int = 60, index_ticker: str = "^WLDX", digits: int | None = 6
+    spark: SparkSession, folder: str, as_of=None, pairs: int = 60, index_ticker: str = "^WLDX"
 ) -> DataFrame:
     """Beta of each symbol's daily returns on the world composite index over the last 60 common days."""
     as_of = resolve_as_of(spark, folder, as_of)
@@ -150,7 +146,7 @@ def rolling_beta_to_index(
     )
     others = join_dimension(returns, index_id, "SymbolID", "left_anti").select("SymbolID", "Date", "ret")
     out = A.rolling_beta(others, index_returns, pairs)
-    return out.withColumn("beta", publish_round(F.col("beta"), digits)) if digits is not None else out
+    return out
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -169,10 +165,10 @@ def approx_cross_section_quantiles(spark: SparkSession, folder: str, as_of=None)
 
 def feature_coverage(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Rows, date range and infinities per symbol, attribute and horizon of the feature table."""
-    return A.feature_coverage(compute_price_features(spark, folder, as_of, digits=None))
+    return A.feature_coverage(compute_price_features(spark, folder, as_of))
 
 
-def sector_daily_returns(spark: SparkSession, folder: str, as_of=None, digits: int | None = 6) -> DataFrame:
+def sector_daily_returns(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Equal-weighted mean daily return of the listed equities per sector."""
     as_of = resolve_as_of(spark, folder, as_of)
     series = load_series(spark, folder, as_of)
@@ -181,10 +177,10 @@ def sector_daily_returns(spark: SparkSession, folder: str, as_of=None, digits: i
         stock_returns, read_table(spark, folder, "stocks"), read_table(spark, folder, "sectors")
     )
     out = out.select("SectorID", "Date", "mean_ret", "n")
-    return out.withColumn("mean_ret", publish_round(F.col("mean_ret"), digits)) if digits is not None else out
+    return out
 
 
-def macro_as_of_join(spark: SparkSession, folder: str, as_of=None, digits: int | None = 6) -> DataFrame:
+def macro_as_of_join(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Each bar with the latest policy rate, inflation ratio and jobless rate known on its date."""
     as_of = resolve_as_of(spark, folder, as_of)
     bars = load_series(spark, folder, as_of).select("SymbolID", "Date")
@@ -193,12 +189,16 @@ def macro_as_of_join(spark: SparkSession, folder: str, as_of=None, digits: int |
     names = {S.POLICY_RATE: "rate", S.INFLATION_RATIO: "inflation_ratio", S.JOBLESS_RATE: "jobless"}
     _, last = history_bounds(as_of)
     out = A.as_of_levels(bars, levels, names, last).select("SymbolID", "Date", *names.values())
-    if digits is not None:
-        for n in names.values():
-            out = out.withColumn(n, publish_round(F.col(n), digits))
     return out
 
 
+def macro_sensitivity(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """How each symbol's monthly return moves with changes of the policy rate, inflation and the jobless rate."""
+    as_of = resolve_as_of(spark, folder, as_of)
+    changes = PM.lagged_change(spark, folder).where((F.col("Horizon") == 1) & (F.col("Date") <= F.lit(as_of)))
+    return A.macro_sensitivity(A.monthly_returns(load_series(spark, folder, as_of)), changes)
+
+
 def key_violations(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Keys of the price feature rows that occur more than once or have a NULL part.
 
@@ -214,7 +214,7 @@ def key_violations(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
         .where(F.col("_listings") > 1)
         .select("SymbolID", "Date")
     )
-    features = compute_price_features(spark, folder, as_of, digits=None)
+    features = compute_price_features(spark, folder, as_of)
     keys = S.PRICE_FEATURE_KEYS
     suspects = features.join(shared, ["SymbolID", "Date"], "left_semi")
     repeated = suspects.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.columns import publish_round
 from barforge.operators import macro as M
-from barforge.plans.common import resolve_as_of
+from barforge.plans.common import resolve_as_of, store_table
 from barforge.plans.price import retention_start
 from barforge.sources import macro as src
 from barforge.sources.tables import read_table
@@ -24,8 +23,11 @@ def flatten_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def observations(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """Typed observations ``series_id, Date, Value`` of the three feature series' chosen responses."""
-    flat = src.flatten_observations(src.chosen_payloads(payloads(spark, folder)))
-    return src.typed_observations(flat, strict=strict)
+    return observations_of(payloads(spark, folder), strict)
+
+
+def observations_of(responses: DataFrame, strict: bool = True) -> DataFrame:
+    return src.typed_observations(src.flatten_observations(src.chosen_payloads(responses)), strict=strict)
 
 
 def macro_features_from(obs: DataFrame, as_of) -> DataFrame:
@@ -34,47 +36,47 @@ def macro_features_from(obs: DataFrame, as_of) -> DataFrame:
     return M.retain_with_anchor(rows, retention_start(as_of)).orderBy("Date", "AttributeID", "Horizon")
 
 
-def _publish(df: DataFrame, digits: int | None) -> DataFrame:
-    if digits is None:
-        return df
-    return df.withColumn("Value", publish_round(F.col("Value"), digits))
-
-
-def macro_features(spark: SparkSession, folder: str, as_of=None, digits: int | None = 6) -> DataFrame:
+def macro_features(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Published macro feature rows ``Date, AttributeID, Horizon, Value`` for an as_of."""
     as_of = resolve_as_of(spark, folder, as_of)
-    return _publish(macro_features_from(observations(spark, folder), as_of), digits)
+    return macro_features_from(observations(spark, folder), as_of)
 
 
-def macro_levels(spark: SparkSession, folder: str, digits: int | None = 6) -> DataFrame:
-    return _publish(M.macro_levels(observations(spark, folder)), digits)
+def macro_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return M.macro_levels(observations(spark, folder))
 
 
-def yoy_ratio(spark: SparkSession, folder: str, digits: int | None = 6) -> DataFrame:
-    return _publish(M.yoy_ratio(observations(spark, folder)), digits)
+def yoy_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return M.yoy_ratio(observations(spark, folder))
 
 
-def lagged_change(spark: SparkSession, folder: str, digits: int | None = 6) -> DataFrame:
+def lagged_change(spark: SparkSession, folder: str) -> DataFrame:
     obs = observations(spark, folder)
     base = M.macro_levels(obs).unionByName(M.yoy_ratio(obs))
-    return _publish(M.lagged_change(base), digits)
+    return M.lagged_change(base)
 
 
-def last_before_cutoff(spark: SparkSession, folder: str, as_of=None, digits: int | None = 6) -> DataFrame:
+def last_before_cutoff(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, folder, as_of)
     rows = M.macro_feature_rows(observations(spark, folder))
-    return _publish(M.last_before_cutoff(rows, retention_start(as_of)), digits)
+    return M.last_before_cutoff(rows, retention_start(as_of))
 
 
-def retain_with_anchor(spark: SparkSession, folder: str, as_of=None, digits: int | None = 6) -> DataFrame:
+def retain_with_anchor(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, folder, as_of)
     rows = M.macro_feature_rows(observations(spark, folder))
-    return _publish(M.retain_with_anchor(rows, retention_start(as_of)), digits)
+    return M.retain_with_anchor(rows, retention_start(as_of))
+
 
+def ingest_macro_observations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Typed observations of every series' latest usable response.
 
-def ingest_macro_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed observations of every series' latest usable response (bad responses skipped)."""
-    return src.ingest_macro_observations(payloads(spark, folder))
+    Writes the tables ``macro_observations`` and, with status and reason of
+    each response that cannot be used, ``quarantined_payloads`` under ``root``.
+    """
+    store_table(spark, quarantined_payloads(spark, folder), "quarantined_payloads", [], root)
+    rows = src.ingest_macro_observations(payloads(spark, folder))
+    return store_table(spark, rows, "macro_observations", ["series_id", "Date"], root)
 
 
 def quarantined_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +84,7 @@ def quarantined_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def macro_monthly_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return M.monthly_gaps(ingest_macro_observations(spark, folder).select("series_id", "Date", "Value"))
+    return M.monthly_gaps(src.ingest_macro_observations(payloads(spark, folder)).select("series_id", "Date", "Value"))
 
 
 def macro_observation_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions import schemas as S
-from barforge.functions.columns import publish_round, shift_years, to_iso_date
+from barforge.functions.columns import shift_years, to_iso_date
 from barforge.operators import ewm as E
 from barforge.operators import indicators as I
 from barforge.plans.common import resolve_as_of
@@ -107,22 +107,20 @@ def compute_price_features(
     folder: str,
     as_of=None,
     attributes=I.ALL_ATTRIBUTES,
-    digits: int | None = 6,
     bars: DataFrame | None = None,
 ) -> DataFrame:
     """Price feature rows for a folder of landed tables.
 
-    ``as_of`` defaults to the latest landed trading day.  ``digits`` rounds
-    published values (None keeps full precision).  ``bars`` replaces the
-    landed ``price_bars`` table, e.g. with fetches known at a past moment.
+    ``as_of`` defaults to the latest landed trading day.  ``bars``
+    replaces the landed ``price_bars`` table, e.g. with fetches known at a past
+    moment.
     """
     as_of = resolve_as_of(spark, folder, as_of)
-    if bars is None:
-        series = load_series(spark, folder, as_of)
-    else:
-        first, last = history_bounds(as_of)
-        series = series_bars(clean_bars(bars, first, last), read_universe(spark, folder), as_of)
-    rows = price_feature_rows(series, as_of, attributes)
-    if digits is not None:
-        rows = rows.withColumn("Value", publish_round(F.col("Value"), digits))
-    return rows
+    bars = read_table(spark, folder, "price_bars") if bars is None else bars
+    return listing_features(bars, read_universe(spark, folder), as_of, attributes)
+
+
+def listing_features(bars: DataFrame, universe: DataFrame, as_of, attributes=I.ALL_ATTRIBUTES) -> DataFrame:
+    """Price feature rows of the listings in ``universe``, from landed ``bars``."""
+    first, last = history_bounds(as_of)
+    return price_feature_rows(series_bars(clean_bars(bars, first, last), universe, as_of), as_of, attributes)

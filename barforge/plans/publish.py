@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barforge.functions import schemas as S
-from barforge.functions.columns import iso_text, publish_round
+from barforge.functions.columns import iso_text
+from barforge.operators import drift as D
 from barforge.operators.joins import join_dimension
 from barforge.plans import macro as PM
-from barforge.plans.common import resolve_as_of, shared_dir
-from barforge.plans.price import compute_price_features, history_bounds, price_feature_rows, series_bars
+from barforge.plans.common import resolve_as_of, shared_dir, store_table
+from barforge.plans.price import compute_price_features, listing_features
 from barforge.sinks import partitioned as parts
 from barforge.sinks import snapshot as snap
 from barforge.sinks.schema import conform_to, key_violations
-from barforge.sources.bars import clean_bars
 from barforge.sources.tables import read_table
-from barforge.sources.universe import read_universe
+from barforge.sources.universe import read_universe, removed_listings
 
 PRICE_TABLE = "yf_data"
 MACRO_TABLE = "fred_data"
@@ -233,10 +233,7 @@ def _recompute(spark, folder, as_of, ids: list, bars: DataFrame) -> DataFrame:
     chosen = universe.join(spark.createDataFrame([(i,) for i in ids], "ID bigint"), "ID", "left_semi")
     tickers = chosen.select(F.col("ticker").alias("Symbol")).distinct()
     touched_bars = join_dimension(bars, tickers, "Symbol", "left_semi")
-    first, last = history_bounds(as_of)
-    series = series_bars(clean_bars(touched_bars, first, last), chosen, as_of)
-    rows = price_feature_rows(series, as_of)
-    return rows.withColumn("Value", publish_round(F.col("Value"), 6))
+    return listing_features(touched_bars, chosen, as_of)
 
 
 def merge_price_features(
@@ -268,6 +265,47 @@ def merge_price_features(
     return parts.read_parts(spark, root, name, S.PRICE_FEATURES)
 
 
+def archive_removed_listings(spark: SparkSession, folder: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Price features of the listings that have left the universe, kept in a table of their own.
+
+    A publish drops all history of a removed listing.  The archive is rebuilt
+    from the landed bars and all universe snapshots, so it can be rerun at any
+    time, and a listing that returns to the universe leaves it.
+    """
+    as_of = resolve_as_of(spark, folder, as_of)
+    gone = removed_listings(read_table(spark, folder, "universe_snapshots"), read_universe(spark, folder))
+    rows = conform_to(listing_features(read_table(spark, folder, "price_bars"), gone, as_of), S.PRICE_FEATURES)
+    return store_table(spark, rows, "removed_listings", S.PRICE_FEATURE_KEYS, root)
+
+
+def feature_drift_report(spark: SparkSession, folder: str, as_of=None, moment: dt.datetime | None = None) -> DataFrame:
+    """How many feature values the fetches after ``moment`` changed, and by how much.
+
+    Compares a refresh with one that had seen only what had landed by
+    ``moment`` (default: a day before the latest fetch).  Listings without
+    later fetches cannot have changed; their features are computed once and
+    only counted.
+    """
+    as_of = resolve_as_of(spark, folder, as_of)
+    bars, payloads = read_table(spark, folder, "price_bars"), PM.payloads(spark, folder)
+    if moment is None:
+        latest = bars.agg(F.max("fetched_at").alias("t")).first()["t"]
+        moment = (latest or dt.datetime.now()) - dt.timedelta(days=1)
+    landed = F.col("fetched_at") <= F.lit(moment)
+    universe = read_universe(spark, folder)
+    fresh = bars.where(~landed).select(F.col("Symbol").alias("ticker")).distinct().withColumn("fresh", F.lit(True))
+    # Listings that share an ID can repeat keys, so they are compared together.
+    ids = universe.join(fresh, "ticker", "left").groupBy("ID").agg((F.max("fresh").isNotNull() | (F.count("*") > 1)).alias("compare"))
+    listed = universe.join(ids, "ID")
+    watched, others = listed.where("compare").drop("compare"), listed.where("not compare").drop("compare")
+    price = D.compare_refreshes(
+        listing_features(bars, watched, as_of), listing_features(bars.where(landed), watched, as_of), S.PRICE_FEATURE_KEYS)
+    same = D.unchanged(listing_features(bars, others, as_of))
+    macro = D.compare_refreshes(*[
+        PM.macro_features_from(PM.observations_of(seen), as_of) for seen in (payloads, payloads.where(landed))], S.MACRO_FEATURE_KEYS)
+    return D.drift_report(price.unionByName(same).unionByName(macro))
+
+
 def _universe_digest(universe: DataFrame) -> str:
     """Changes whenever a listing is added, removed or renamed."""
     return str(universe.agg(F.bit_xor(F.xxhash64("ID", "ticker", "source")), F.count("*")).first())

@@ -9,5 +9,5 @@ adv AS (
         CASE WHEN count("Volume") OVER (PARTITION BY "SymbolID", source ORDER BY "Date" ROWS 999 PRECEDING) = 1000 THEN avg("Volume") OVER (PARTITION BY "SymbolID", source ORDER BY "Date" ROWS 999 PRECEDING) END AS h1000
     FROM series_bars
 )
-SELECT "SymbolID", "Date", CAST(substr(name, 2) AS INTEGER) AS "Horizon", round(adv, 6) + 0.0 AS adv
+SELECT "SymbolID", "Date", CAST(substr(name, 2) AS INTEGER) AS "Horizon", adv AS adv
 FROM (UNPIVOT adv ON h2, h5, h20, h60, h250, h1000 INTO NAME name VALUE adv)

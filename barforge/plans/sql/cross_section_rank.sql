@@ -8,5 +8,5 @@ v AS (
         CASE WHEN p <> 0 THEN (o - p) / p * 100 WHEN o - p > 0 THEN 'inf'::DOUBLE WHEN o - p < 0 THEN '-inf'::DOUBLE END AS "Value"
     FROM trend, keep_from WHERE o IS NOT NULL AND "Date" >= keep_from.d
 )
-SELECT "Date", "SymbolID", round(percent_rank() OVER (PARTITION BY "Date" ORDER BY "Value"), 6) + 0.0 AS pct
+SELECT "Date", "SymbolID", percent_rank() OVER (PARTITION BY "Date" ORDER BY "Value") AS pct
 FROM v WHERE "Value" IS NOT NULL

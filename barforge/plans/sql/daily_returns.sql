@@ -16,5 +16,5 @@ r AS (
              WHEN f < 0 THEN '-inf'::DOUBLE END AS ret
     FROM pairs WHERE f IS NOT NULL AND p IS NOT NULL
 )
-SELECT "SymbolID", "Date", CASE WHEN isinf(ret) THEN ret ELSE round(ret, 6) + 0.0 END AS ret
+SELECT "SymbolID", "Date", ret AS ret
 FROM r WHERE ret IS NOT NULL

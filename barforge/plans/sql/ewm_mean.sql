@@ -15,4 +15,4 @@ e AS (
         CASE WHEN n.x IS NULL AND e.y IS NOT NULL THEN e.g + 1 ELSE 0 END
     FROM e JOIN numbered n ON n."SymbolID" = e."SymbolID" AND n.source = e.source AND n.rn = e.rn + 1
 )
-SELECT "SymbolID", "Date", round(y, 6) + 0.0 AS ewm FROM e WHERE y IS NOT NULL
+SELECT "SymbolID", "Date", y AS ewm FROM e WHERE y IS NOT NULL

@@ -1,4 +1,4 @@
 WITH @as_of@, @macro_obs@
 SELECT "Date", CAST("AttributeID" AS INTEGER) AS "AttributeID", CAST("Horizon" AS INTEGER) AS "Horizon",
-       CASE WHEN isinf("Value") THEN "Value" ELSE round("Value", 6) + 0.0 END AS "Value"
+       "Value"
 FROM changes

@@ -35,6 +35,6 @@ hist AS (
     FROM e
 )
 SELECT "Date", "SymbolID", 9 AS "AttributeID", CAST(substr(name, 2) AS INTEGER) AS "Horizon",
-       round("Value", 6) + 0.0 AS "Value"
+       "Value"
 FROM (UNPIVOT hist ON h2, h5, h20, h60, h250 INTO NAME name VALUE "Value"), keep_from
 WHERE "Date" >= keep_from.d

@@ -6,5 +6,5 @@ raw AS (
     WHERE "Date" >= keep_from.d
 )
 SELECT "Date", "SymbolID", CAST(substr(name, 2) AS INTEGER) AS "AttributeID", 0 AS "Horizon",
-       round("Value", 6) + 0.0 AS "Value"
+       "Value"
 FROM raw UNPIVOT INCLUDE NULLS ("Value" FOR name IN (a10, a11, a12, a13, a20))

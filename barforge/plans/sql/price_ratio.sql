@@ -28,6 +28,6 @@ ratios AS (
     FROM pairs WHERE m IS NOT NULL
 )
 SELECT "Date", "SymbolID", 2 AS "AttributeID", h AS "Horizon",
-       CASE WHEN isinf(v) THEN v ELSE round(v, 6) + 0.0 END AS "Value"
+       v AS "Value"
 FROM ratios, keep_from
 WHERE v IS NOT NULL AND "Date" >= keep_from.d

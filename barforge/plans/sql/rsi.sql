@@ -26,6 +26,6 @@ sides AS (
         WINDOW w AS (PARTITION BY "SymbolID", source ORDER BY "Date" ROWS 999 PRECEDING)
     )
 )
-SELECT "Date", "SymbolID", 5 AS "AttributeID", h AS "Horizon", round(100 - 100 / (1 + g / l), 6) + 0.0 AS "Value"
+SELECT "Date", "SymbolID", 5 AS "AttributeID", h AS "Horizon", 100 - 100 / (1 + g / l) AS "Value"
 FROM sides, keep_from
 WHERE "Date" >= keep_from.d

@@ -5,6 +5,6 @@ smoothed AS (
     FROM stochastic
     WINDOW w AS (PARTITION BY "SymbolID", source, h ORDER BY "Date" ROWS 2 PRECEDING)
 )
-SELECT "Date", "SymbolID", 7 AS "AttributeID", h AS "Horizon", round(dv, 6) + 0.0 AS "Value"
+SELECT "Date", "SymbolID", 7 AS "AttributeID", h AS "Horizon", dv AS "Value"
 FROM smoothed, keep_from
 WHERE dv IS NOT NULL AND "Date" >= keep_from.d

@@ -1,5 +1,5 @@
 WITH @as_of@, @clean_bars@, @universe@, @series_bars@, @stochastic@
 SELECT "Date", "SymbolID", 6 AS "AttributeID", h AS "Horizon",
-       CASE WHEN isinf(k) THEN k ELSE round(k, 6) + 0.0 END AS "Value"
+       k AS "Value"
 FROM stochastic, keep_from
 WHERE k IS NOT NULL AND "Date" >= keep_from.d

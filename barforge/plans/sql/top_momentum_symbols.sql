@@ -7,7 +7,7 @@ v AS (
     SELECT "Date", "SymbolID", (o - p) / p * 100 AS "Value"
     FROM trend, keep_from WHERE o IS NOT NULL AND p IS NOT NULL AND p <> 0 AND "Date" >= keep_from.d
 )
-SELECT "Date", CAST(rank AS INTEGER) AS rank, "SymbolID", round("Value", 6) + 0.0 AS "Value"
+SELECT "Date", CAST(rank AS INTEGER) AS rank, "SymbolID", "Value"
 FROM (
     SELECT *, row_number() OVER (PARTITION BY "Date" ORDER BY "Value" DESC, "SymbolID") AS rank FROM v
 )

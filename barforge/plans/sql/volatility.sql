@@ -19,6 +19,6 @@ vols AS (
     FROM returns
 )
 SELECT "Date", "SymbolID", 4 AS "AttributeID", CAST(substr(name, 2) AS INTEGER) AS "Horizon",
-       round("Value", 6) + 0.0 AS "Value"
+       "Value"
 FROM (UNPIVOT vols ON h2, h5, h20, h60, h250, h1000 INTO NAME name VALUE "Value"), keep_from
 WHERE "Date" >= keep_from.d

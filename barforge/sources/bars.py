@@ -68,8 +68,8 @@ def row_fingerprint() -> F.Column:
     return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
 
 
-def latest_fetch_aggregates(parsed: DataFrame) -> DataFrame:
-    """Per ``(Symbol, Day)``: the latest fetch's greatest row ``hi`` and the fingerprints ``lo``.
+def latest_fetch_aggregates(parsed: DataFrame, by=("Symbol", "Day")) -> DataFrame:
+    """Per ``(Symbol, Day)``, or other keys: the latest fetch's greatest row ``hi`` and the fingerprints ``lo``.
 
     ``hi = max(struct(fetched_at, fetch_id, fingerprint, row))`` and
     ``lo = min(struct(-fetched_at, -fetch_id, fingerprint))``.  Both order
@@ -84,7 +84,7 @@ def latest_fetch_aggregates(parsed: DataFrame) -> DataFrame:
     fp = row_fingerprint()
     return (
         parsed.where(F.col("Day").isNotNull())
-        .groupBy("Symbol", "Day")
+        .groupBy(*by)
         .agg(
             F.max(F.struct(ts.alias("t"), F.col("fetch_id").alias("f"), fp.alias("h"), row.alias("v"))).alias("hi"),
             F.min(F.struct((-ts).alias("t"), (-F.col("fetch_id")).alias("f"), fp.alias("h"))).alias("lo"),
@@ -97,6 +97,11 @@ def consistent() -> F.Column:
     return F.col("hi.h") == F.col("lo.h")
 
 
+def clean_values() -> list[F.Column]:
+    """The values of the row in ``hi``; NaN prices become NULL."""
+    return [(nan_to_null(F.col(f"hi.v.{c}")) if c in PRICE_COLUMNS else F.col(f"hi.v.{c}")).alias(c) for c in VALUE_COLUMNS]
+
+
 def _latest_fetch_per_day(parsed: DataFrame) -> DataFrame:
     return latest_fetch_aggregates(parsed).withColumn("conflict", ~consistent())
 
@@ -114,14 +119,10 @@ def clean_bars(raw: DataFrame, first: dt.date | None = None, last: dt.date | Non
     if last is not None:
         parsed = parsed.where(F.col("Day") <= F.lit(last))
     best = _latest_fetch_per_day(parsed).where(~F.col("conflict"))
-    values = [
-        nan_to_null(F.col(f"hi.v.{c}")).alias(c) if c in PRICE_COLUMNS else F.col(f"hi.v.{c}").alias(c)
-        for c in VALUE_COLUMNS
-    ]
     return best.select(
         "Symbol",
         F.col("Day").alias("Date"),
-        *values,
+        *clean_values(),
         F.col("hi.f").alias("fetch_id"),
         F.timestamp_micros(F.col("hi.t")).alias("fetched_at"),
     )

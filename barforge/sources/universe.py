@@ -15,6 +15,7 @@ from barforge.sources.tables import read_table, scan_or_empty
 
 STOCKS = "stocks"
 MARKETS = "markets"
+REMOVED = "removed"
 
 
 def normalise_ticker(symbol) -> F.Column:
@@ -89,6 +90,19 @@ def universe_changes(snapshots: DataFrame) -> DataFrame:
     return rows.select("c.snapshot_date", "source", "ID", "c.change", "c.old_ticker", "c.new_ticker")
 
 
+def removed_listings(snapshots: DataFrame, universe: DataFrame) -> DataFrame:
+    """Listings of past ``snapshots`` whose ID is no longer in ``universe``, in its columns; one row per ID.
+
+    The latest entry of an ID gives its ticker, which may be NULL or may by
+    now belong to another ID.
+    """
+    last = snapshots.groupBy("ID").agg(F.max(F.struct("snapshot_date", "entry_id", "Symbol")).alias("entry"))
+    gone = last.join(universe.select("ID").distinct(), "ID", "left_anti")
+    return gone.select(
+        F.col("ID").cast("bigint").alias("ID"), normalise_ticker(F.col("entry.Symbol")).alias("ticker"),
+        F.lit(None).cast("string").alias("Desc"), F.lit(REMOVED).alias("source"))
+
+
 def attach_symbol_id(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Stamp bars with the universe ID of their ticker.
 
