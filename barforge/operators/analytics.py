@@ -31,29 +31,13 @@ def daily_returns(series: DataFrame, keys: list[str]) -> DataFrame:
 
 def price_channel(series: DataFrame, keys: list[str], horizons=S.PRICE_HORIZONS) -> DataFrame:
     """Lowest Low and highest High over h bars, only where all h are present and finite; long by Horizon."""
-    w = W.series_window(keys)
-    run = W.running(w)
     ok = is_finite(F.col("Low")) & is_finite(F.col("High"))
     base = series.select(
-        *keys,
-        "Date",
-        F.when(ok, F.col("Low")).alias("_lo"),
-        F.when(ok, F.col("High")).alias("_hi"),
-        F.count(F.when(ok, F.lit(1))).over(run).alias("_c"),
-    )
-    ext = W.with_block_extrema(base, w, {"_mlo": "min:_lo", "_mhi": "max:_hi"}, horizons)
-    cols = []
-    for h in horizons:
-        full = W.trailing_total(F.col("_c"), h, w) == h
-        cols.append(
-            F.struct(
-                F.lit(h).alias("Horizon"),
-                F.when(full, W.window_extremum("_mlo", "min", h, w)).alias("lo"),
-                F.when(full, W.window_extremum("_mhi", "max", h, w)).alias("hi"),
-            )
-        )
-    wide = ext.select(*keys, "Date", F.array(*cols).alias("_ch"))
-    return wide.select(*keys, "Date", F.inline("_ch")).where(F.col("lo").isNotNull())
+        *keys, "Date", F.when(ok, F.col("Low")).alias("_lo"), F.when(ok, F.col("High")).alias("_hi"), ok.cast("int").alias("_ok"))
+    found = W.with_window_statistics(base, keys, horizons, totals=["_ok"], extrema={"_lo": "min", "_hi": "max"})
+    channels = [F.struct(F.lit(h).alias("Horizon"), F.col(f"_lo_min{h}").alias("lo"), F.col(f"_hi_max{h}").alias("hi"), F.col(f"_ok_sum{h}").alias("n")) for h in horizons]
+    rows = found.select(*keys, "Date", F.inline(F.array(*channels)))
+    return rows.where(F.col("n") == F.col("Horizon")).drop("n")
 
 
 def average_daily_volume(series: DataFrame, keys: list[str], horizons=S.PRICE_HORIZONS) -> DataFrame:

@@ -105,11 +105,11 @@ def indicator_frame(
         _P + "lo": F.when(both, F.col("Low")), _P + "hi": F.when(both, F.col("High")).otherwise(F.lit(float("nan"))),
     })
     df = W.with_window_statistics(
-        df, w, hs,
+        df, keys, hs,
         means=[_P + "o"] if attributes & {S.MOVING_AVERAGE, S.PRICE_RATIO} else [],
         deviations=[_P + "r"] if S.VOLATILITY in attributes else [],
         totals=[_P + c for c in ("gain", "gains", "loss", "losses")] if S.RSI in attributes else [],
-        extrema={_P + "mlo": f"min:{_P}lo", _P + "mhi": f"max:{_P}hi"} if attributes & {S.STOCHASTIC_K, S.STOCHASTIC_D} else {},
+        extrema={_P + "lo": "min", _P + "hi": "max"} if attributes & {S.STOCHASTIC_K, S.STOCHASTIC_D} else {},
     )
 
     def side_mean(values: str, counts: str, h: int):
@@ -129,7 +129,7 @@ def indicator_frame(
             strength = side_mean("gain", "gains", h) / side_mean("loss", "losses", h)
             found[S.RSI, h] = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + strength)
         if attributes & {S.STOCHASTIC_K, S.STOCHASTIC_D}:
-            lo, hi = F.col(f"{_P}mlo_of{h}"), F.col(f"{_P}mhi_of{h}")
+            lo, hi = F.col(f"{_P}lo_min{h}"), F.col(f"{_P}hi_max{h}")
             found[S.STOCHASTIC_K, h] = F.when((F.col(_P + "row") >= h) & ~F.isnan(hi), ieee_divide(o - lo, hi - lo))
     df = df.withColumns({feature_column(*key): value for key, value in found.items()})
 
