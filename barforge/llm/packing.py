@@ -15,7 +15,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -185,18 +184,21 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     ranked = ranked.join(F.broadcast(own), (F.col("length") == F.col("_length")) & (F.col("_part") == F.col("_of")))
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before")).drop("_length", "_of", "_before", "_part")
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [f for f in ranked.schema.fields if f.name != "_rank"]
+    names = [f.name for f in columns]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key = batch["length"].to_numpy(np.int64) * (1 << 48) + batch["_rank"].to_numpy(np.int64)
+            lengths = batch.column("length").to_numpy().astype(np.int64)
+            key = lengths * (1 << 48) + batch.column("_rank").to_numpy()
             at = np.searchsorted(slots[0], key, side="right") - 1
             inside = key - slots[0][at]
             repeats = slots[1][at]
-            yield batch.drop(columns="_rank").assign(
-                sequence_id=slots[2][at] + inside // repeats, offset=slots[3][at] + inside % repeats * batch["length"].to_numpy(np.int64))
+            found = [slots[2][at] + inside // repeats, slots[3][at] + inside % repeats * lengths]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *map(pa.array, found)], names=[*names, "sequence_id", "offset"])
 
-    columns = [f for f in ranked.schema.fields if f.name != "_rank"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
-    return ranked.mapInPandas(place, schema + ", sequence_id long, offset long")
+    return ranked.mapInArrow(place, schema + ", sequence_id long, offset long")
 
 
 def _slots(patterns: list[tuple[list[int], int]]) -> tuple[np.ndarray, ...]:

@@ -126,9 +126,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 def score(docs: DataFrame, trees: Trees) -> DataFrame:
     """``doc_id, score`` for each row; NULL counts as empty text, and repeated rows are scored alike."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            numbers = np.array([statistics(t) for t in batch["text"]], np.float64).reshape(len(batch), STATISTICS)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": trees.score(numbers)})
+    @F.pandas_udf("double")
+    def chance(texts: pd.Series) -> pd.Series:
+        return pd.Series(trees.score(np.array([statistics(t) for t in texts], np.float64).reshape(len(texts), STATISTICS)))
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    return docs.select("doc_id", chance("text").alias("score"))

@@ -109,7 +109,7 @@ def choose_terms(rows: DataFrame, label: str) -> list[str]:
             yield pd.DataFrame(pairs, columns=["term", "y"])
 
     totals = rows.agg(F.count("*").alias("n"), F.sum(label).alias("hits")).first()
-    if not totals["hits"]:
+    if totals["hits"] in (None, 0, totals["n"]):  # a label that all or no rows have marks no terms
         return []
     share = totals["hits"] / totals["n"]
     counts = rows.select("text", F.col(label).alias("y")).mapInPandas(split, "term string, y int").groupBy("term")

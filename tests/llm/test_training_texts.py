@@ -17,7 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barforge.llm import fill_in_middle, full_packing, importance, packing
+from barforge.llm import fill_in_middle, full_packing, importance, packing, quality, toxicity
 
 WORDS = ["stone", "river", "Lamp", "wind", "é", "naïve", "x1", "the", "of", "\U0001F600"]
 
@@ -202,3 +202,17 @@ def test_ids_of_letters_that_gain_a_mark_in_lower_case(spark, tokenizer):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in packing.tokenise(docs, tokenizer, keep_ids=True).collect():
         assert r.ids == plain_ids(tokenizer, texts[r.doc_id])
+
+
+def test_large_ids_next_to_a_missing_one(odd, tokenizer):
+    rows = odd.where("doc_id is null or doc_id > 1000").coalesce(1)
+    large = {None, 9007199254740993}
+    assert {r.doc_id for r in packing.pack(packing.tokenise(rows, tokenizer)).collect()} == large
+    trees = quality.fit(np.zeros((0, quality.STATISTICS)), np.zeros(0))
+    assert {r.doc_id for r in quality.score(rows, trees).collect()} == large
+
+
+def test_toxicity_learned_from_toxic_rows_only(spark, odd):
+    labels = spark.createDataFrame([(i, 1) for i in range(20, 60)], "doc_id long, toxic int")
+    chain = toxicity.train(odd, labels, {"insult": ["stone"]})
+    assert toxicity.score(odd, chain).count() == len(ODD)
