@@ -19,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.llm import block_filter
-from barforge.llm.steps import join_group_facts, kept
+from barforge.llm.steps import byte_slices, join_group_facts, kept
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -31,10 +31,11 @@ SIMILARITY = 0.8
 BIN_BITS = 5
 BINS = 1 << BIN_BITS
 TUPLE = 3
-SLICE = 4 << 20
+SLICE = 1 << 20  # bytes of text whose shingles are held at once
 # Members compared with one hub in one task; larger groups are split and the hub is sent to each part.
 PART = 256
-# Shingles of one part when all pairs are compared, so that long texts make smaller parts.
+# Members and shingles of one part when all pairs are compared, so that long texts make smaller parts.
+PART_PAIRED = 1024
 PART_SHINGLES = 1 << 20
 # Shingles whose texts are counted at once when all pairs are compared.
 COLUMNS = 4096
@@ -138,19 +139,8 @@ def aligned_share(left: np.ndarray, right: np.ndarray, threshold: float = SIMILA
     return chained / (total - chained)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE`` bytes of text, which bounds the arrays made from them."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE
-        cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if b > a:
-                yield batch.slice(a, b - a)
-
-
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
+    for batch in byte_slices(batches, "text", SLICE):
         found = shingle(batch.column("text"))
         text, keys = order_minhash(found)
         offsets = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
@@ -161,7 +151,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted, each hub before its members."""
     hub, shingles = None, np.empty(0, np.uint64)
-    for batch in _slices(batches):
+    for batch in byte_slices(batches, "text", SLICE):
         found = shingle(batch.column("text"))
         links = []
         for at, part, node, own in zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "node")), found, strict=True):
@@ -205,7 +195,7 @@ def similar_pairs(texts: list[np.ndarray], roots: list[int]) -> list[tuple[int,
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct shingles of each text, in text order."""
-    for batch in _slices(batches):
+    for batch in byte_slices(batches, "text", SLICE):
         found = shingle(batch.column("text"))
         first = found.times == 0
         ends = np.r_[0, np.cumsum(first)[found.ends - 1]].astype(np.int32)
@@ -292,32 +282,42 @@ def _with_hubs(buckets: DataFrame) -> DataFrame:
     return join_group_facts(buckets, hubs, "key", "members", total).select("key", "node", "root", "hub", "hub_root")
 
 
-def _able(shingles: DataFrame) -> DataFrame:
-    """The nodes that can be similar to another: enough of their shingles occur in other texts too."""
-    single = shingles.select("node", F.xxhash64("shingles").alias("text"), F.explode("shingles").alias("shingle"))
-    blocks = block_filter.blocks_for(shingles.agg(F.sum(F.size("shingles"))).first()[0] or 0)
-    repeated = kept(block_filter.filter_of_repeated(single, "shingle", blocks))
-    flagged = block_filter.flag_members(single, "shingle", repeated, blocks, "shared")
-    counts = flagged.groupBy("node", "text").agg(F.count_if("shared").alias("shared"), F.count("*").alias("size"))
-    return counts.where(F.col("shared") >= SIMILARITY * F.col("size")).groupBy("node").agg(F.sum("size").alias("size"))
-
+def _rare_shingles(shingles: DataFrame) -> DataFrame:
+    """``key, node, size``: the shingles of each text by which any similar text can be found.
 
-def _linked_in_buckets(docs: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Links that connect all similar texts of each bucket, whatever its size.
-
-    Texts that cannot be similar to any other leave first.  A large bucket is
-    cut into parts, and each two parts are compared in a task of their own.
+    Similar texts share at least ``SIMILARITY`` of the shingles of either.  If
+    all texts put their shingles in one order, two similar ones therefore have
+    one in common among the first few, the rest and one more.  The rarest come
+    first, so that most texts meet nobody, and others only few.
+    """
+    single = shingles.select("node", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    counts = kept(single.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"))
+    shared = join_group_facts(single, counts, "key", "texts", shingles.agg(F.sum(F.size("shingles"))).first()[0] or 1)
+    text = Window.partitionBy("node", "text")
+    # Shingles that no other text has come before all others.
+    place = F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("texts", "key"))
+    first = F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9) + 1
+    return shared.select("key", "node", "size", place.alias("place"), first.alias("first")).where("place <= first").select("key", "node", "size")
+
+
+def _linked_by_rare_shingles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links that connect all similar texts among ``nodes`` (``node, root``), however many there are.
+
+    Texts that share one of their rarest shingles are compared with each
+    other.  A group too large for one task is cut into parts, and each two
+    parts are compared in a task of their own.
     """
-    texts = _texts_of(docs, kept(buckets.select("node").distinct()))
+    texts = _texts_of(docs, nodes.select("node"))
     texts = texts.withColumn("digest", F.xxhash64("text")).dropDuplicates(["node", "digest"]).select("node", "text")
     shingles = kept(texts.mapInArrow(_distinct, "node long, shingles array<long>"))
-    rows = kept(buckets.select("key", "node", "root").join(kept(_able(shingles)), "node"))
+    rows = kept(_rare_shingles(shingles).join(nodes, "node").groupBy("key", "node", "root").agg(F.sum("size").alias("size")))
+    sizes = rows.groupBy("key").agg(
+        F.count("*").alias("members"), F.sum("size").alias("length"), F.min("root").alias("a"), F.max("root").alias("b"),
+        F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    # A passage has many shingles; groups of the same members are compared once.
     sizes = kept(
-        rows.groupBy("key")
-        .agg(F.count("*").alias("members"), F.sum("size").alias("length"), F.min("root").alias("a"), F.max("root").alias("b"))
-        .where("a != b")
-        .select("key", "members", F.ceil(F.greatest(F.col("members") / PART, F.col("length") / PART_SHINGLES)).cast("int").alias("parts"))
-    )
+        sizes.where("a != b").dropDuplicates(["members", "x", "y"])
+        .select("key", "members", F.ceil(F.greatest(F.col("members") / PART_PAIRED, F.col("length") / PART_SHINGLES)).cast("int").alias("parts")))
     placed = join_group_facts(rows, sizes, "key", "members", max(1, rows.count()))
     placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part != other")
@@ -326,16 +326,17 @@ def _linked_in_buckets(docs: DataFrame, buckets: DataFrame) -> DataFrame:
     return groups.select("key", "low", "high", "node", "root", "shingles").mapInArrow(_compare_all, "hub long, node long")
 
 
-def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
+def near_classes(docs: DataFrame, turns: int = 2) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for each document; ``class_id`` is the smallest id of its class.
 
     Texts with the same words (ignoring case and white space) form one node,
     so copies cost no comparisons.  In each turn, the smallest member of a
     bucket is its hub: it is compared with all members it is not connected
     to, and then leaves the bucket.  A bucket is done when all its members
-    are connected.  The turns connect large classes with few comparisons;
-    in buckets that are still open after ``turns`` turns, all pairs that
-    could be similar are compared.  Classes are the connected components.
+    are connected.  The turns connect large classes with few comparisons.
+    The texts in buckets that are still open after ``turns`` turns are compared
+    with all texts among them that share one of their rarest shingles, which
+    misses no similar pair.  Classes are the connected components.
 
     Empty and NULL texts form one class.  A row with a NULL ``doc_id`` is
     kept and has no class.  Rows that repeat a ``doc_id`` share its decision.
@@ -365,7 +366,7 @@ def near_classes(docs: DataFrame, turns: int = 4) -> DataFrame:
     else:
         open_rows = kept(_with_hubs(open_rows))
         if not open_rows.isEmpty():
-            found = kept(_linked_in_buckets(texts, open_rows))
+            found = kept(_linked_by_rare_shingles(texts, kept(open_rows.select("node", "root").distinct())))
             if not found.isEmpty():
                 links = found if links is None else links.unionByName(found)
                 roots = components(links)
