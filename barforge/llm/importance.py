@@ -177,7 +177,8 @@ def importance(
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "words", "n_features", "weight"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(weigh, "doc_id long, words long, n_features long, weight long")
-    rows = rows.withColumn("score", F.col("weight") + _noise(seed)).withColumn("able", F.col("words") >= least_words)
+    rows = kept(rows).withColumn("score", F.col("weight") + _noise(seed)).withColumn("able", F.col("words") >= least_words)
+    # Finding the ranges reads the rows once more, so their texts are weighed before.
     # Ranges of scores follow each other, so a rank is a place in a range after the sizes of the ranges before.
     order = [F.desc("able"), F.desc("score"), F.asc("doc_id")]
     rows = kept(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
