@@ -61,15 +61,17 @@ def price_feature_rows(
     as_of,
     attributes=I.ALL_ATTRIBUTES,
     horizons=S.PRICE_HORIZONS,
+    carry: list[str] = (),
 ) -> DataFrame:
     """Long feature rows ``Date, SymbolID, AttributeID, Horizon, Value`` for the chosen attributes.
 
     Undefined derived values give no row; raw bar values keep NULL rows.
-    Rows before the retention start are cut after all windows ran.
+    Rows before the retention start are cut after all windows ran.  ``carry``
+    names further columns of ``series`` to repeat on the bar's feature rows.
     """
     attributes = set(attributes)
     keep_from = F.lit(retention_start(as_of))
-    ids = ["Date", "SymbolID"]
+    ids = ["Date", "SymbolID", *carry]
     parts = []
     window_attrs = [a for a in I.WINDOW_ATTRIBUTES if a in attributes]
     raw = {c: v for c, v in I.raw_feature_columns().items() if v[0] in attributes}
@@ -80,7 +82,7 @@ def price_feature_rows(
             I.to_long(wide.where(F.col("Date") >= keep_from), ids, columns, keep_missing=set(I.RAW_ATTRIBUTES))
         )
     if S.MACD in attributes:
-        macd = E.macd_frame(series, SERIES_KEYS, horizons)
+        macd = E.macd_frame(series, SERIES_KEYS, horizons, keep_columns=bool(carry))
         parts.append(I.to_long(macd.where(F.col("Date") >= keep_from), ids, E.macd_feature_columns(horizons)))
     out = parts[0]
     for p in parts[1:]:
@@ -91,6 +93,7 @@ def price_feature_rows(
         F.col("AttributeID").cast("int").alias("AttributeID"),
         F.col("Horizon").cast("int").alias("Horizon"),
         F.col("Value").cast("double").alias("Value"),
+        *carry,
     )
 
 

@@ -161,17 +161,22 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
+# A file of this many listings holds a year of about 3.6 million feature rows.
+LISTINGS_PER_FILE = 250
+
+
 def export_price_features(
     spark: SparkSession, folder: str, as_of=None, target: str | None = None, name: str = "price_features_export"
 ) -> DataFrame:
-    """Write price features as files partitioned by year, dates as ``YYYY-MM-DD`` text.
+    """Write price features to the folder ``<target>/<name>``, partitioned by year, dates as ``YYYY-MM-DD`` text.
 
-    Each run writes a complete new version of the export and then points
-    the export at it, so a rerun replaces the contents instead of adding to
-    them and readers never see a mix.  Returns the rows read back from the
-    published version.
+    Any program can read the folder as plain Parquet.  A run writes a complete
+    new folder beside it and then exchanges the two, so a rerun replaces the
+    contents.  Earlier contents are kept as hidden folders
+    ``.<name>.replaced-<version>``.  Returns the rows read back from the folder.
     """
     target = target or shared_dir(spark, "exports")
+    files = -(-read_universe(spark, folder).count() // LISTINGS_PER_FILE) or 1
     rows = compute_price_features(spark, folder, as_of).select(
         iso_text("Date").alias("Date"),
         "SymbolID",
@@ -181,17 +186,16 @@ def export_price_features(
         F.year("Date").cast("int").alias("year"),
     )
     version = snap.new_version_name()
-    rows.repartition("year").write.mode("errorifexists").partitionBy("year").parquet(
-        f"{snap.table_root(target, name)}/versions/{version}"
-    )
-    snap.point_to(spark, target, name, version)
+    staged = snap.table_root(target, f".{name}.{version}")
+    by_file = rows.withColumn("_file", F.pmod(F.xxhash64("SymbolID"), F.lit(files))).repartition("year", "_file")
+    by_file.drop("_file").write.mode("errorifexists").partitionBy("year").parquet(staged)
+    snap.exchange_folder(spark, staged, snap.table_root(target, name), snap.table_root(target, f".{name}.replaced-{version}"))
     return read_export(spark, target, name)
 
 
 def read_export(spark: SparkSession, target: str, name: str = "price_features_export") -> DataFrame:
-    """The published export, with ``year`` recovered from the folder layout."""
-    path = snap.current_version_path(spark, target, name)
-    df = spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    """The exported rows, with ``year`` recovered from the folder layout."""
+    df = spark.read.schema(EXPORT_SCHEMA).parquet(snap.table_root(target, name))
     return df.select(*[f.name for f in EXPORT_SCHEMA.fields])
 
 

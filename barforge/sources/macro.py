@@ -35,11 +35,13 @@ def parsed_observations(payload) -> F.Column:
 def is_json(payload) -> F.Column:
     """True if the whole text is one valid JSON value.
 
-    The parser stops after the first value.  Between brackets, anything that
-    follows it is either an error or a second element.
+    The parser stops after the first value, so the text is placed in a list
+    and in an object.  Whatever follows the first value is an error in one of
+    them, or hides the object's last field.
     """
-    listed = F.concat(F.lit("["), payload, F.lit("]"))
-    return F.get_json_object(listed, "$").isNotNull() & F.get_json_object(listed, "$[1]").isNull() & (F.trim(payload) != "")
+    in_list = F.get_json_object(F.concat(F.lit("["), payload, F.lit("]")), "$")
+    in_object = F.get_json_object(F.concat(F.lit('{"value":'), payload, F.lit(',"end":1}')), "$.end")
+    return in_list.isNotNull() & in_object.isNotNull()
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def read_universe(spark: SparkSession, folder: str, missing_as_empty: bool = Fal
     return symbol_universe(stocks, markets)
 
 
+def unambiguous_listings(universe: DataFrame) -> DataFrame:
+    """Listings whose ID occurs once, so that an ID stands for one series."""
+    once = universe.groupBy("ID").agg(F.count("*").alias("_n")).where(F.col("_n") == 1).select("ID")
+    return universe.join(once, "ID", "left_semi")
+
+
 def universe_changes(snapshots: DataFrame) -> DataFrame:
     """Listings added, removed or re-tickered between each snapshot and the next.
 

@@ -104,8 +104,10 @@ def test_ingest_keeps_latest_usable_and_last_duplicate(spark):
 
 def test_only_complete_json_and_plain_numbers_count(spark):
     # Deliberately malformed responses, made up for this test.
-    texts = ['{"observations": []}', '{"observations": []} more', "1, 2", "", "{"]
+    whole = ['{"observations": []}', ' {"a": [1, {"b": "]}"}]} ', "[1, 2]", "3", '"text"']
+    broken = ['{"a": 1} more', '{"a": 1}]', '{"a": 1} ] more', '{"a": 1}, "end": 1} more', '1, "end": 1', "1, 2", "1] [2", "", " ", "{"]
+    texts = whole + broken
     found = spark.createDataFrame(list(enumerate(texts)), "i int, payload string").select("i", is_json(F.col("payload")).alias("ok"))
-    assert [r.ok for r in found.orderBy("i").collect()] == [True, False, False, False, False]
+    assert [r.ok for r in found.orderBy("i").collect()] == [True] * len(whole) + [False] * len(broken)
     numbers = spark.createDataFrame([(x,) for x in ("1.5", "-2e3", ".5", "NaN", "1d", "Infinity", ".", "")], "x string")
     assert [bool(r.ok) for r in numbers.select(is_number(F.col("x")).alias("ok")).collect()] == [True] * 3 + [False] * 5

@@ -96,10 +96,12 @@ def test_refresh_restart_after_stop_equals_one_run(spark, tables, batch_features
 
 def test_export_round_trip_and_rerun_replaces(spark, tables, batch_features):
     target = tempfile.mkdtemp(prefix="export-")
-    first = publish_jobs.export_price_features(spark, tables, target=target)
+    first = publish_jobs.export_price_features(spark, tables, target=target).count()
     second = publish_jobs.export_price_features(spark, tables, target=target)
-    assert first.count() == batch_features.count() == second.count()
-    back = second.select(F.to_date("Date").alias("Date"), "SymbolID", "AttributeID", "Horizon", "Value")
+    plain = spark.read.parquet(f"{target}/price_features_export")
+    assert first == batch_features.count() == second.count() == plain.count()
+    assert set(plain.columns) == set(second.columns)
+    back = plain.select(F.to_date("Date").alias("Date"), "SymbolID", "AttributeID", "Horizon", "Value")
     assert same_rows(back, batch_features)
     assert second.where(F.year(F.to_date("Date")) != F.col("year")).limit(1).count() == 0
 
