@@ -6,6 +6,12 @@ occurrence in the text, so that repeats count.  Their hashes fall into
 ``BINS`` bins.  In each bin the two smallest are selected, put back into
 text order and hashed as a tuple.  Moving text around therefore changes a
 fingerprint, although the set of words stays the same.
+
+The order of words is exact in texts of up to 2**24 words; beyond that,
+positions start again from 0.
+
+The steps are nested column expressions, which the optimizer copies into any
+filter on them.  Store the fingerprints before filtering by their likeness.
 """
 
 from __future__ import annotations

@@ -35,6 +35,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, which one of its group of equal texts stays."""
     return exact_dedup.find_copies(table(spark, folder, "documents"))
 
 
@@ -44,8 +45,10 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     store, path = warc._store(root)
     store.create_dir(path)
     whole = kept(warc.write_archives(warc.mark_revisits(table(spark, folder, "pages")), root))
-    index = kept(warc.normalise_archives(whole.repartition("file"), root))
-    records = warc.read_records(index.repartition("file", "run"), root)
+    # File names are small, so without a stated number adaptive execution would put all archives into one task.
+    archives = max(1, whole.count())
+    index = kept(warc.normalise_archives(whole.repartition(archives), root))
+    records = warc.read_records(index.repartition(archives, "file", "run"), root)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -59,6 +62,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: counts by kind and where they stand."""
     found = secret_scan.find_secrets(table(spark, folder, "documents"))
     base = F.filter("spans", lambda x: x["kind"].isin([r.kind for r in secret_scan.BASE_RULES]))
     counts = [
@@ -70,6 +74,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
     return near_dedup.near_classes(table(spark, folder, "documents"))
 
 
@@ -87,6 +92,7 @@ def tokenizer_path() -> str:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of a document stands in training sequences of 4096 tokens."""
     return packing.pack(packing.tokenise(table(spark, folder, "documents"), tokenizer_path()))
 
 
