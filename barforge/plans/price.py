@@ -24,6 +24,7 @@ from barforge.functions import schemas as S
 from barforge.functions.columns import shift_years, to_iso_date
 from barforge.operators import ewm as E
 from barforge.operators import indicators as I
+from barforge.operators.joins import join_dimension
 from barforge.plans.common import resolve_as_of
 from barforge.sources.bars import clean_bars
 from barforge.sources.tables import read_table
@@ -127,3 +128,16 @@ def listing_features(bars: DataFrame, universe: DataFrame, as_of, attributes=I.A
     """Price feature rows of the listings in ``universe``, from landed ``bars``."""
     first, last = history_bounds(as_of)
     return price_feature_rows(series_bars(clean_bars(bars, first, last), universe, as_of), as_of, attributes)
+
+
+def listing_ids(universe: DataFrame, tickers: DataFrame) -> DataFrame:
+    """``SymbolID`` of the listings with one of the given ``ticker`` values."""
+    found = join_dimension(universe, tickers.distinct(), "ticker", "left_semi")
+    return found.select(F.col("ID").cast("bigint").alias("SymbolID")).distinct()
+
+
+def features_of(bars: DataFrame, universe: DataFrame, ids: DataFrame, as_of) -> DataFrame:
+    """Price feature rows of the listings in ``ids`` only; bars of other symbols are dropped while scanning."""
+    chosen = join_dimension(universe, ids.select(F.col("SymbolID").alias("ID")), "ID", "left_semi")
+    tickers = chosen.select(F.col("ticker").alias("Symbol")).distinct()
+    return listing_features(join_dimension(bars, tickers, "Symbol", "left_semi"), chosen, as_of)

@@ -23,10 +23,11 @@ from barforge.operators import drift as D
 from barforge.operators.joins import join_dimension
 from barforge.plans import macro as PM
 from barforge.plans.common import resolve_as_of, shared_dir, store_table
-from barforge.plans.price import compute_price_features, listing_features
-from barforge.sinks import partitioned as parts
+from barforge.plans.price import compute_price_features, features_of, history_bounds, listing_features, listing_ids, retention_start
+from barforge.sinks import layers
 from barforge.sinks import snapshot as snap
 from barforge.sinks.schema import conform_to, key_violations
+from barforge.sources.bars import restrict_days
 from barforge.sources.tables import read_table
 from barforge.sources.universe import read_universe, removed_listings
 
@@ -225,19 +226,8 @@ def point_in_time_features(spark: SparkSession, folder: str, moment: dt.datetime
     return compute_price_features(spark, folder, _utc_date(moment), bars=bars)
 
 
-def _touched_symbol_ids(spark: SparkSession, folder: str, fetches: DataFrame) -> list:
-    tickers = fetches.select(F.col("Symbol").alias("ticker")).distinct()
-    ids = read_universe(spark, folder).join(tickers, "ticker", "left_semi").select("ID").distinct()
-    return [r["ID"] for r in ids.collect()]
-
-
-def _recompute(spark, folder, as_of, ids: list, bars: DataFrame) -> DataFrame:
-    """Feature rows of the listings with the given IDs, from ``bars``."""
-    universe = read_universe(spark, folder)
-    chosen = universe.join(spark.createDataFrame([(i,) for i in ids], "ID bigint"), "ID", "left_semi")
-    tickers = chosen.select(F.col("ticker").alias("Symbol")).distinct()
-    touched_bars = join_dimension(bars, tickers, "Symbol", "left_semi")
-    return listing_features(touched_bars, chosen, as_of)
+def _tickers(bars: DataFrame) -> DataFrame:
+    return bars.select(F.col("Symbol").alias("ticker"))
 
 
 def merge_price_features(
@@ -252,21 +242,19 @@ def merge_price_features(
 
     The stand-in old table holds features from fetches landed by
     ``moment``.  The merge replaces every row of the touched symbols with
-    rows recomputed from all fetches and leaves other symbols' files as they
-    are; the manifest swap commits it atomically.  Returns the merged table.
+    rows recomputed from all fetches and leaves the stored rows of other
+    symbols as they are; one pointer swap commits it.  Returns the merged table.
     """
     as_of = resolve_as_of(spark, folder, as_of)
     moment = moment or before_latest_fetch(spark, folder)
     root = root or shared_dir(spark, "merges", uuid.uuid4().hex)
     raw = read_table(spark, folder, "price_bars")
     old = compute_price_features(spark, folder, as_of, bars=raw.where(F.col("fetched_at") <= F.lit(moment)))
-    all_ids = [r["ID"] for r in read_universe(spark, folder).select("ID").distinct().collect()]
-    parts.replace_parts(spark, old, root, name, all_ids, as_of=as_of.isoformat())
-    touched = _touched_symbol_ids(spark, folder, raw.where(F.col("fetched_at") > F.lit(moment)))
-    if touched:
-        fresh = _recompute(spark, folder, as_of, touched, raw)
-        parts.replace_parts(spark, fresh, root, name, touched)
-    return parts.read_parts(spark, root, name, S.PRICE_FEATURES)
+    layers.replace_all(spark, old, root, name, as_of=as_of.isoformat())
+    universe = read_universe(spark, folder)
+    touched = listing_ids(universe, _tickers(raw.where(F.col("fetched_at") > F.lit(moment))))
+    layers.replace_keys(spark, touched, lambda ids: features_of(raw, universe, ids, as_of), root, name, S.PRICE_FEATURES)
+    return layers.read_keyed(spark, root, name, S.PRICE_FEATURES, "SymbolID")
 
 
 def archive_removed_listings(spark: SparkSession, folder: str, as_of=None, root: str | None = None) -> DataFrame:
@@ -315,6 +303,13 @@ def _universe_digest(universe: DataFrame) -> str:
     return str(universe.agg(F.bit_xor(F.xxhash64("ID", "ticker", "source")), F.count("*")).first())
 
 
+def _window_changes(bars: DataFrame, before: dt.date, as_of: dt.date) -> DataFrame:
+    """Landed rows of the days that leave or enter the history window when as_of moves on."""
+    (old_first, old_last), (first, last) = history_bounds(before), history_bounds(as_of)
+    day = dt.timedelta(days=1)
+    return restrict_days(bars, old_first, first - day).unionByName(restrict_days(bars, old_last + day, last))
+
+
 def incremental_price_features(
     spark: SparkSession,
     folder: str,
@@ -327,32 +322,34 @@ def incremental_price_features(
     A batch is every fetch not committed yet, however late it landed.  It
     recomputes the symbols it touches from all their landed fetches, so that
     warm-up windows and look-ahead volumes see all bars.  The ids of the
-    committed fetches are written first and named in the same atomic manifest
-    swap as the rows; a stopped run leaves both as they were.  Another
-    ``as_of`` or a changed universe recomputes every symbol.  Each source
-    folder has a table of its own.
+    committed fetches are written first and named in the same atomic pointer
+    swap as the rows; a stopped run leaves both as they were.
+
+    A later ``as_of`` also recomputes symbols with bars on days that leave or
+    enter the history window; rows of other symbols that have expired are cut
+    when the table is read.  An earlier ``as_of`` or a changed universe
+    recomputes every symbol.  Each source folder has a table of its own.
     """
     as_of = resolve_as_of(spark, folder, as_of)
     root = root or shared_dir(spark, "incremental")
     name = f"{name}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     raw = read_table(spark, folder, "price_bars")
     universe = read_universe(spark, folder)
-    basis = {"as_of": as_of.isoformat(), "universe": _universe_digest(universe)}
-    state = parts.manifest(spark, root, name)
-    landed = raw.select("fetch_id").distinct()
-    if all(state.get(k) == v for k, v in basis.items()):
+    digest = _universe_digest(universe)
+    state = layers.manifest(spark, root, name)
+    fetches = f"{snap.table_root(root, name)}/fetches/{uuid.uuid4().hex}"
+    raw.select("fetch_id").distinct().write.parquet(fetches)
+    landed = spark.read.schema("fetch_id long").parquet(fetches)
+    # Bars that land while this runs belong to the next batch.
+    bars = join_dimension(raw, landed, "fetch_id", "left_semi")
+    meta = {"fetches": fetches, "as_of": as_of.isoformat(), "universe": digest}
+    if state["layers"] and state["universe"] == digest and state["as_of"] <= as_of.isoformat():
         committed = spark.read.schema("fetch_id long").parquet(state["fetches"])
         fresh = join_dimension(landed, committed, "fetch_id", "left_anti")
-        touched = _touched_symbol_ids(spark, folder, join_dimension(raw, fresh, "fetch_id", "left_semi"))
-        changed = not fresh.isEmpty()
+        moved = _window_changes(bars, dt.date.fromisoformat(state["as_of"]), as_of)
+        touched = listing_ids(universe, _tickers(join_dimension(raw, fresh, "fetch_id", "left_semi")).union(_tickers(moved)))
+        layers.replace_keys(spark, touched, lambda ids: features_of(bars, universe, ids, as_of), root, name, S.PRICE_FEATURES, **meta)
     else:
-        touched = sorted({int(k) for k in state["parts"]} | {r["ID"] for r in universe.select("ID").distinct().collect()})
-        changed = True
-    if changed:
-        fetches = f"{snap.table_root(root, name)}/fetches/{uuid.uuid4().hex}"
-        landed.write.parquet(fetches)
-        # Bars that land while this runs belong to the next batch.
-        bars = join_dimension(raw, spark.read.schema("fetch_id long").parquet(fetches), "fetch_id", "left_semi")
-        rows = _recompute(spark, folder, as_of, touched, bars)
-        parts.replace_parts(spark, rows, root, name, touched, fetches=fetches, **basis)
-    return parts.read_parts(spark, root, name, S.PRICE_FEATURES)
+        layers.replace_all(spark, listing_features(bars, universe, as_of), root, name, **meta)
+    rows = layers.read_keyed(spark, root, name, S.PRICE_FEATURES, "SymbolID")
+    return rows.where(F.col("Date") >= F.lit(retention_start(as_of)))

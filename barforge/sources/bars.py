@@ -128,6 +128,20 @@ def clean_bars(raw: DataFrame, first: dt.date | None = None, last: dt.date | Non
     )
 
 
+def latest_fetch_rows(raw: DataFrame) -> DataFrame:
+    """The landed rows that decide the clean bars and the quarantine, copies once.
+
+    These are the rows of each day's latest fetch and those without a valid
+    date.  Rows of a day's earlier fetches can never matter again.
+    """
+    parsed = parse_bars(raw)
+    fetch = F.struct("fetched_at", "fetch_id")
+    latest = parsed.where(F.col("Day").isNotNull()).groupBy("Symbol", "Day").agg(F.max(fetch).alias("latest"))
+    decisive = parsed.join(latest, ["Symbol", "Day"]).where(fetch == F.col("latest"))
+    undated = parsed.where(F.col("Day").isNull())
+    return decisive.select(*raw.columns).unionByName(undated.select(*raw.columns)).dropDuplicates()
+
+
 def quarantined_bars(raw: DataFrame) -> DataFrame:
     """Landed rows that give no clean bar, with a reason.
 

@@ -122,6 +122,13 @@ def typed_observations(flat: DataFrame, strict: bool = True) -> DataFrame:
     return flat.select("series_id", date.alias("Date"), value.alias("Value"))
 
 
+def latest_usable(payloads: DataFrame) -> DataFrame:
+    """Every series' latest usable response as landed, with its parsed ``observations``; copies once."""
+    usable = classify_payloads(payloads).where(F.col("reason").isNull())
+    winners = latest_per_series(usable.select("series_id", "fetch_id", "fetched_at")).select("series_id", "fetch_id")
+    return join_dimension(usable, winners, ["series_id", "fetch_id"], "left_semi").dropDuplicates(["fetch_id"])
+
+
 def ingest_macro_observations(payloads: DataFrame) -> DataFrame:
     """Typed observations of every series' latest usable response.
 
@@ -131,10 +138,7 @@ def ingest_macro_observations(payloads: DataFrame) -> DataFrame:
     listed twice in one response keeps its later element.
     Columns: ``series_id, Date, Value, fetch_id, fetched_at``.
     """
-    usable = classify_payloads(payloads).where(F.col("reason").isNull())
-    winners = latest_per_series(usable.select("series_id", "fetch_id", "fetched_at")).select("series_id", "fetch_id")
-    chosen = join_dimension(usable, winners, ["series_id", "fetch_id"], "left_semi").dropDuplicates(["fetch_id"])
-    return observation_rows(chosen)
+    return observation_rows(latest_usable(payloads))
 
 
 def observation_rows(responses: DataFrame) -> DataFrame:

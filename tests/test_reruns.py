@@ -4,10 +4,15 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from barforge.functions.schemas import PRICE_BARS
+from barforge.plans.bars import ingest_price_bars, quarantined_bars
 from barforge.plans.features import price_features
 from barforge.plans.publish import incremental_price_features, refresh_feature_tables
+from barforge.sinks import layers
+from barforge.sinks.snapshot import read_published
+from barforge.streaming.jobs import streaming_bar_ingest, streaming_price_features
 
 
 @pytest.fixture
@@ -72,3 +77,38 @@ def test_tables_are_refreshed_independently_and_failures_are_tried_again(spark,
     assert refresh() == {"yf_data": False, "fred_data": True}
     listings(spark, tables_without_listings)
     assert refresh() == {"yf_data": True, "fred_data": True}
+
+
+def test_layers_replace_keys_and_are_folded(spark, tmp_path, monkeypatch):
+    schema, root = StructType([StructField("SymbolID", LongType()), StructField("v", StringType())]), str(tmp_path)
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+
+    def put(keys, rows):
+        layers.replace_keys(
+            spark, spark.createDataFrame([(k,) for k in keys], "SymbolID long"), lambda _: spark.createDataFrame(rows, schema), root, "t", schema)
+        return sorted(map(tuple, layers.read_keyed(spark, root, "t", schema, "SymbolID").collect()))
+
+    layers.replace_all(spark, spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], schema), root, "t")
+    assert put([1], [(1, "d")]) == [(1, "d"), (2, "c")]
+    assert put([2, 3], [(3, "e")]) == [(1, "d"), (3, "e")]  # a key without new rows disappears
+    assert len(layers.manifest(spark, root, "t")["layers"]) == 1
+    assert put([], []) == [(1, "d"), (3, "e")]
+    assert put([1, 4], [(1, "f"), (4, "g")]) == [(1, "f"), (3, "e"), (4, "g")]
+
+
+def test_streams_equal_batch_jobs_in_any_order_of_files(spark, tmp_path, monkeypatch):
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    day = dt.datetime(2024, 3, 1, 8)
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    listings(spark, source)
+    newest = fetch(9, day + dt.timedelta(days=9), "AB", 5, 6, 2.0)
+    # One day of the newest fetch comes twice with different values, in different files.
+    batches = [newest, fetch(1, day, "AB", 0, 12), fetch(2, day, "CD", 0, 8) + fetch(9, day + dt.timedelta(days=9), "AB", 7, 1, 3.0), newest[:2]]
+    for rows in batches:
+        add(spark, source, rows)
+        clean = streaming_bar_ingest(spark, source, root, files=1)
+        assert Counter(map(tuple, clean.collect())) == Counter(map(tuple, ingest_price_bars(spark, source, str(tmp_path / "batch")).collect()))
+        found = read_published(spark, root, "quarantined_bars")
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, quarantined_bars(spark, source).select(*found.columns).collect()))
+    features = streaming_price_features(spark, source, "2024-02-20", f"{root}/features", files=1)
+    assert rows_of(features) == rows_of(price_features(spark, source, "2024-02-20"))
