@@ -38,7 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the target mix; one that is used in two epochs occurs twice."""
     tree = {"_domain": queries.domain("text"), "_lang": F.col("lang"), "_source": F.col("source")}
     weights = {f"_{level}": shares for level, shares in queries.LANGUAGE_WEIGHTS.items()}
-    return mixing.mix(docs.withColumns(tree), list(tree), weights).select(*docs.columns)
+    # A mix names its epochs in a column of its own, so one that docs already has steps aside.
+    mixed = mixing.mix(docs.withColumnRenamed("epoch", "_own_epoch").withColumns(tree), list(tree), weights)
+    return mixed.drop("epoch").withColumnRenamed("_own_epoch", "epoch").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
