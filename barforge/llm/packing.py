@@ -25,8 +25,10 @@ from barforge.llm.steps import byte_slices, kept
 
 LENGTH = 4096
 END_ID = 1
-# Pieces of one length are ranked in this many parts, since one length may hold most pieces.
+# One length may hold most pieces, so the pieces of a length are ranked in parts: at least PARTS, more if they
+# would exceed PART_PIECES.
 PARTS = 64
+PART_PIECES = 500_000
 REMEMBERED = 500_000  # words whose ids a worker keeps, about 100 MB
 MARKS = ".,;:!?|#$%&*"  # punctuation that often ends a word
 
@@ -169,10 +171,10 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     stays empty.
     """
     # Ranks must not change between tasks, so they follow from the kept rows.
-    placed = kept(pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS))))
+    placed = kept(pieces)
+    placed = placed.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(PARTS, placed.count() // PART_PIECES))))
     parts = placed.groupBy("length", "_part").agg(F.count("*").alias("here"))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # At most length x PARTS rows.
     parts = parts.withColumn("_before", F.coalesce(F.sum("here").over(before), F.lit(0)))
     counts = np.zeros(length + 1, np.int64)
     for row in parts.groupBy("length").agg(F.sum("here").alias("n")).collect():
@@ -181,7 +183,8 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     order = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
     ranked = placed.withColumn("_rank", F.row_number().over(order) - 1)
     own = parts.select(F.col("length").alias("_length"), F.col("_part").alias("_of"), "_before")
-    ranked = ranked.join(F.broadcast(own), (F.col("length") == F.col("_length")) & (F.col("_part") == F.col("_of")))
+    # The ranks are already partitioned by both columns, so they don't move for this join.
+    ranked = ranked.join(own, (F.col("length") == F.col("_length")) & (F.col("_part") == F.col("_of")))
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before")).drop("_length", "_of", "_before", "_part")
 
     columns = [f for f in ranked.schema.fields if f.name != "_rank"]
