@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions import schemas as S
+from barforge.functions.columns import nan_to_null
 from barforge.operators import analytics as A
 from barforge.operators import ewm as E
 from barforge.operators import quality as Q
-from barforge.operators.indicators import indicator_frame, feature_column
+from barforge.operators.indicators import indicator_frame
 from barforge.plans.common import resolve_as_of, store_table
 from barforge.plans.price import SERIES_KEYS, load_series
 from barforge.sources import bars as B
@@ -123,8 +124,8 @@ def align_to_bars(spark: SparkSession, folder: str, as_of=None, horizon: int = 2
     as_of = resolve_as_of(spark, folder, as_of)
     series = load_series(spark, folder, as_of)
     wide = indicator_frame(series, SERIES_KEYS, [S.MOVING_AVERAGE], [horizon])
-    ma = F.col(feature_column(S.MOVING_AVERAGE, horizon))
-    return wide.select("SymbolID", "Date", "Open", ma.alias(f"ma{horizon}"))
+    average = nan_to_null(F.get("features", F.lit(0)))
+    return wide.select("SymbolID", "Date", "Open", average.alias(f"ma{horizon}"))
 
 
 def horizon_readiness(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
