@@ -201,24 +201,13 @@ def macro_sensitivity(spark: SparkSession, folder: str, as_of=None) -> DataFrame
 def key_violations(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Keys of the price feature rows that occur more than once or have a NULL part.
 
-    Duplicates can only come from two listings sharing an ID with bars on
-    the same day, so those (SymbolID, Date) pairs are found on the bars
-    first; only feature rows of such pairs are then grouped.
+    Keys repeat only where listings that share an ID have bars on the same day.
+    These bars are marked before the features are computed, so that only
+    their feature rows are grouped.
     """
     as_of = resolve_as_of(spark, folder, as_of)
-    series = load_series(spark, folder, as_of)
-    shared = (
-        series.groupBy("SymbolID", "Date")
-        .agg(F.count(F.lit(1)).alias("_listings"))
-        .where(F.col("_listings") > 1)
-        .select("SymbolID", "Date")
-    )
-    features = compute_price_features(spark, folder, as_of)
-    keys = S.PRICE_FEATURE_KEYS
-    suspects = features.join(shared, ["SymbolID", "Date"], "left_semi")
-    repeated = suspects.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    nulls = features.where(null_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return repeated.unionByName(nulls)
+    listings = F.count(F.lit(1)).over(Window.partitionBy("SymbolID", "Date"))
+    series = load_series(spark, folder, as_of).withColumn("_shared", listings > 1).repartition(*SERIES_KEYS)
+    features = price_feature_rows(series, as_of, carry=["_shared"])
+    null_key = reduce(or_, [F.col(k).isNull() for k in S.PRICE_FEATURE_KEYS])
+    return sink.key_violations(features.where(F.col("_shared") | null_key), S.PRICE_FEATURE_KEYS)
