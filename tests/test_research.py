@@ -93,3 +93,19 @@ def test_momentum_portfolio_by_hand(spark):
     assert got == [(1, 0.5, pytest.approx(0.2), 1.0, 1.5), (1, 0.0, -0.25, 0.0, 1.5)]
     _, got = months_of(1)  # B joins in March and loses a quarter
     assert got == [(1, 0.5, pytest.approx(0.2), 1.0, 1.5), (2, -0.125, -0.25, 0.5, 1.3125)]
+
+
+def test_blocks_are_compared_like_single_pairs():
+    draw = np.random.default_rng(5)
+    returns = draw.normal(0.001, 0.02, (300, 80))
+    returns[draw.random(returns.shape) < 0.2] = np.nan
+    returns[3] = 0.01  # doesn't vary
+    returns[4, 1:] = 0.5 + 1e-9 * returns[5, 1:]  # hardly varies but on one day
+    returns[6] = returns[7] * 1e-200
+    returns[8, 2] = 1e200
+    returns[9, 10:] = np.nan  # too few days
+    days, corr = peers.block_correlations(returns[:20], returns, 20)
+    for row in range(20):
+        n, want = peers.correlations(returns[row], returns)
+        assert (days[row] == n).all()
+        np.testing.assert_allclose(corr[row], np.where(n >= 20, want, np.nan), atol=1e-10)
