@@ -84,3 +84,26 @@ def test_refreshes_are_compared_without_shuffling_long_rows(spark, folder):
 def test_export_rows_are_not_shuffled_by_year(spark, folder):
     rows = publish.export_rows(spark, folder, AS_OF)
     assert not [keys for keys in exchanged(rows) if keys & {"year", "_file", "Horizon"}]
+
+
+def test_coverage_counts_features_where_they_are_computed(spark, folder):
+    found = features.feature_coverage(spark, folder, AS_OF)
+    assert "Generate" not in plan(found)
+    infinite = F.count_if(F.abs("Value") == float("inf"))
+    want = features.price_features(spark, folder, AS_OF).groupBy("SymbolID", "AttributeID", "Horizon").agg(
+        F.count("*"), F.min("Date"), F.max("Date"), infinite)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_drift_is_counted_where_features_are_computed(spark, folder):
+    moment = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+    bars, universe = read_table(spark, folder, "price_bars"), read_universe(spark, folder)
+    alone = universe.where("ID < 9")
+    old = bars.where(F.col("fetched_at") <= F.lit(moment)).where("Date <> '2024-01-03'")
+    start = publish.retention_start(AS_OF)
+    found = drift.compare_series(publish._marked_series(bars, old, alone, AS_OF), SERIES_KEYS, start)
+    assert "Generate" not in plan(found)
+    want = drift.compare_refreshes(*[publish.listing_features(seen, alone, AS_OF) for seen in (bars, old)], S.PRICE_FEATURE_KEYS)
+    got, expected = (
+        sorted(map(repr, drift.drift_report(x).withColumn("mean_change", F.round("mean_change", 9)).collect())) for x in (found, want))
+    assert got == expected and any("changed=0" not in row for row in got)
