@@ -4,7 +4,7 @@ import math
 from pyspark.sql import functions as F
 
 from barforge.functions.schemas import PRICE_BARS
-from barforge.sources.bars import clean_bars, quarantined_bars
+from barforge.sources.bars import clean_bars, latest_fetch_rows, may_be_rejected, quarantined_bars
 from barforge.sources.universe import universe_changes
 from barforge.sources.universe import symbol_universe
 
@@ -99,3 +99,25 @@ def test_universe_changes_between_snapshots(spark):
         ("2024-01-04", "markets", 3, "added", None, "^X"),
     }
     assert universe_changes(snapshots.limit(0)).count() == 0
+
+
+def test_decisive_rows_are_shuffled_once_and_lose_no_rejected_row(spark):
+    raw = landed(
+        spark,
+        [
+            (1, T1, "AAA", "2024-01-02", 10.0, 5),
+            (2, T2, "AAA", "2024-01-02", 11.0, 6),
+            (2, T2, "AAA", "2024-01-02", 11.5, 3),  # disagrees with the row before
+            (2, T2, "AAA", "2024-01-02", 11.5, 3),
+            (1, T1, "AAA", "2024-01-03", 12.0, 7),
+            (1, T1, "AAA", "2024-01-03", 12.0, 7),
+            (1, T1, "BBB", "no day", 1.0, 1),
+            (2, T2, "BBB", "no day", 1.0, 1),
+        ],
+    )
+    kept = latest_fetch_rows(raw)
+    assert sorted((r.fetch_id, r.Date, r.Open) for r in kept.collect()) == [
+        (1, "2024-01-03", 12.0), (1, "no day", 1.0), (2, "2024-01-02", 11.0), (2, "2024-01-02", 11.5), (2, "no day", 1.0)]
+    # One shuffle for rows with a valid date and one for the others.
+    assert latest_fetch_rows(raw)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(map(str, quarantined_bars(may_be_rejected(kept)).collect())) == sorted(map(str, quarantined_bars(raw).collect()))
