@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from barforge.operators import forecast, peers, portfolio
+from barforge.plans import research
 
 INF = float("inf")
 
@@ -109,3 +110,16 @@ def test_blocks_are_compared_like_single_pairs():
         n, want = peers.correlations(returns[row], returns)
         assert (days[row] == n).all()
         np.testing.assert_allclose(corr[row], np.where(n >= 20, want, np.nan), atol=1e-10)
+
+
+def test_momentum_backtest_cleans_the_landed_bars_once(spark, data_dir, tmp_path, monkeypatch):
+    seen = []
+    choose = portfolio.strongest_holdings
+
+    def watched(trend, stocks, prices, months):
+        seen.extend([*trend.inputFiles(), *prices.inputFiles(), *months.inputFiles()])
+        return choose(trend, stocks, prices, months)
+
+    monkeypatch.setattr(portfolio, "strongest_holdings", watched)
+    assert research.momentum_backtest(spark, f"{data_dir}/sf0.001", root=str(tmp_path)).count() > 0
+    assert seen and not [path for path in seen if "price_bars" in path]
