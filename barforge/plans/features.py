@@ -28,6 +28,7 @@ from barforge.plans.price import (
     load_series,
     price_feature_rows,
     retention_start,
+    series_of,
     wide_features,
 )
 from barforge.sinks import schema as sink
@@ -136,14 +137,18 @@ def _returns(spark, folder, as_of) -> tuple[DataFrame, DataFrame]:
 def rolling_beta_to_index(
     spark: SparkSession, folder: str, as_of=None, pairs: int = 60, index_ticker: str = "^WLDX"
 ) -> DataFrame:
-    """Beta of each symbol's daily returns on the world composite index over the last 60 common days."""
+    """Beta of each symbol's daily returns on the world composite index over the last 60 common days.
+
+    The returns of the index come from its own landed bars; those of other
+    symbols are computed once.
+    """
     as_of = resolve_as_of(spark, folder, as_of)
     _, returns = _returns(spark, folder, as_of)
-    markets = read_universe(spark, folder).where((F.col("source") == "markets") & (F.col("ticker") == index_ticker))
+    universe = read_universe(spark, folder)
+    markets = universe.where((F.col("source") == "markets") & (F.col("ticker") == index_ticker))
     index_id = markets.agg(F.min("ID").alias("SymbolID"))
-    index_returns = join_dimension(returns, index_id, "SymbolID", "left_semi").select(
-        "Date", F.col("ret").alias("x")
-    )
+    index = series_of(read_table(spark, folder, "price_bars"), universe, index_id, as_of)
+    index_returns = A.daily_returns(index, SERIES_KEYS).select("Date", F.col("ret").alias("x"))
     others = join_dimension(returns, index_id, "SymbolID", "left_anti").select("SymbolID", "Date", "ret")
     out = A.rolling_beta(others, index_returns, pairs)
     return out

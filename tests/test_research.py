@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barforge.operators import forecast, peers, portfolio
+from barforge.operators import analytics, forecast, peers, portfolio
 from barforge.plans import research
 
 INF = float("inf")
@@ -123,3 +123,24 @@ def test_momentum_backtest_cleans_the_landed_bars_once(spark, data_dir, tmp_path
     monkeypatch.setattr(portfolio, "strongest_holdings", watched)
     assert research.momentum_backtest(spark, f"{data_dir}/sf0.001", root=str(tmp_path)).count() > 0
     assert seen and not [path for path in seen if "price_bars" in path]
+
+
+def test_rolling_beta_matches_each_window_on_its_own(spark):
+    draw = random.Random(5)
+    market = [draw.gauss(0, 0.01) for _ in range(40)] + [0.1] * 20  # doesn't vary at the end
+    returns = {(s, d): market[d] * s + draw.gauss(0, 0.02) for s in (1, 2) for d in range(60) if draw.random() < 0.8}
+    returns |= {(3, d): 0.1 for d in range(5)}  # too few days
+    returns[1, 3] = INF
+    found = analytics.rolling_beta(
+        spark.createDataFrame([(s, day(d), r) for (s, d), r in returns.items()], "SymbolID bigint, Date date, ret double"),
+        spark.createDataFrame([(day(d), x) for d, x in enumerate(market)], "Date date, x double"), 10)
+    want = {}
+    for s in (1, 2):
+        days = [d for d in range(60) if math.isfinite(returns.get((s, d), INF))]
+        for i in range(9, len(days)):
+            x, y = [market[d] for d in days[i - 9:i + 1]], [returns[s, d] for d in days[i - 9:i + 1]]
+            if len(set(x)) > 1:
+                want[s, day(days[i])] = pytest.approx(np.cov(x, y)[0, 1] / np.var(x, ddof=1), rel=1e-9)
+    assert {(r.SymbolID, r.Date): r.beta for r in found.collect()} == want
+    # Aggregating each row's frame takes time in proportion to the window.
+    assert "covar" not in found._jdf.queryExecution().toString()
