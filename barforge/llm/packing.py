@@ -29,7 +29,8 @@ END_ID = 1
 # would exceed PART_PIECES.
 PARTS = 64
 PART_PIECES = 500_000
-REMEMBERED = 500_000  # words whose ids a worker keeps, about 100 MB
+REMEMBERED = 100_000  # a worker keeps the ids of at most twice as many words, 40 MB
+SLICE = 1 << 20  # bytes of text that are tokenised at once
 MARKS = ".,;:!?|#$%&*"  # punctuation that often ends a word
 
 
@@ -39,6 +40,10 @@ class WordCoder:
     Texts repeat their words, so the tokenizer runs once per new word.  This
     holds for tokenizers that never join characters across white space, or
     letters with the punctuation after them.
+
+    Workers outlive their tasks and serve other jobs later, so only words seen
+    lately are kept: ``known`` becomes ``earlier`` when it is full, and words
+    that are seen again move back.
     """
 
     _open: dict[str, WordCoder] = {}
@@ -46,6 +51,7 @@ class WordCoder:
     def __init__(self, path: str) -> None:
         self.coder = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, path: str) -> WordCoder:
@@ -63,18 +69,23 @@ class WordCoder:
     def part(self, part: str) -> bytes:
         ids = self.known.get(part)
         if ids is None:
-            if part.isascii() and part.isalpha():  # what the tokenizer's own splitting would pass to its model
-                found = [token.id for token in self.coder.model.tokenize(part.lower())]
-            else:
-                found = self.coder.encode(part, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
+            ids = self.earlier.get(part)
+            if ids is None:
+                ids = self.tokenise(part)
+            if len(self.known) >= REMEMBERED:
+                self.earlier, self.known = self.known, {}
             self.known[part] = ids
         return ids
 
+    def tokenise(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():  # what the tokenizer's own splitting would pass to its model
+            found = [token.id for token in self.coder.model.tokenize(part.lower())]
+        else:
+            found = self.coder.encode(part, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without an end mark."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = lists.flatten().dictionary_encode()
         ids = [self.word(word) for word in coded.dictionary.to_pylist()]
@@ -101,7 +112,7 @@ def tokenise(docs: DataFrame, tokenizer: str, length: int = LENGTH, keep_ids: bo
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCoder.of(tokenizer)
-        for batch in byte_slices(batches, "text"):
+        for batch in byte_slices(batches, "text", SLICE):
             rows = []
             texts = pc.fill_null(batch.column("text"), "")
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.encode(texts), strict=True):

@@ -48,7 +48,10 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, tot
 
 
 def byte_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text in ``column``, which bounds the arrays made from them."""
+    """The same rows in batches of about ``size`` bytes of text in ``column``, which bounds the arrays made from them.
+
+    Memory that Arrow holds for reuse goes back to the system after each one.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // size
@@ -56,3 +59,4 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:
                 yield batch.slice(a, b - a)
+                pa.default_memory_pool().release_unused()

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,13 @@ def test_toxicity_learned_from_toxic_rows_only(spark, odd):
     labels = spark.createDataFrame([(i, 1) for i in range(20, 60)], "doc_id long, toxic int")
     chain = toxicity.train(odd, labels, {"insult": ["stone"]})
     assert toxicity.score(odd, chain).count() == len(ODD)
+
+
+def test_remembered_words_are_bounded(monkeypatch, tokenizer):
+    """A worker forgets words it has not seen lately, and gives the same ids when they return."""
+    monkeypatch.setattr(packing, "REMEMBERED", 10)
+    coder = packing.WordCoder(tokenizer)
+    texts = [f"common word{i}, Wort{i * i} {i}" for i in range(200)] * 2
+    found = [ids.tolist() for ids in coder.encode(pa.array(texts))]
+    assert found == [plain_ids(tokenizer, text)[:-1] for text in texts]
+    assert len(coder.known) + len(coder.earlier) <= 20
